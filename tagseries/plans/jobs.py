@@ -20,6 +20,7 @@ from tagseries.session import new_run_dir
 from tagseries.sources import batches, series_table
 from tagseries.spec import METER_SPEC
 from tagseries.streaming import ingest, table_topics, topics
+from tagseries.streaming.decode import DECODED_MESSAGES_SQL
 
 READING_COLUMNS = METER_SPEC.reading_columns
 GROWTH_COLUMNS = ["tbname", "ts", "voltage", "voltage_last_week", "weekly_growth_rate"]
@@ -240,3 +241,46 @@ def meter_demo_run(spark: SparkSession, tables_dir: str, name: str = "demo_meter
     if drained.exceptAll(written).limit(1).count() != 0:
         raise RuntimeError("drained readings differ from the written ones")
     return growth.weekly_growth_rate(written)
+
+
+# DuckDB answers of the jobs above, over the tables registered as views under
+# their names. Composed from the operators' own reference SQL.
+LOAD_METER_TABLE_SQL = series_table.LOADED_READINGS_SQL
+SERIES_TABLE_SCAN_SQL = (
+    "SELECT ts, \"current\", voltage, phase, groupid, location FROM (" + series_table.LOADED_READINGS_SQL + ")"
+)
+INGEST_METER_BATCHES_SQL = batches.INGESTED_READINGS_SQL
+METER_DEMO_RUN_SQL = growth.weekly_growth_rate_sql(
+    "(" + batches.ingested_readings_sql("(SELECT * FROM meter_series WHERE false)") + ")"
+)
+TOPIC_QUERY_SQL = "SELECT ts, voltage, location FROM meters WHERE voltage >= 220"
+CONSUMER_GROUP_LAG_SQL = topics.CONSUMER_GROUP_LAG_SQL
+STREAM_DECODE_SQL = (
+    "SELECT topic, vgroup, msg_offset, ts, \"current\", voltage, phase, groupid, location, is_corrupt FROM ("
+    + DECODED_MESSAGES_SQL
+    + ")"
+)
+DRAIN_METER_TOPIC_SQL = (
+    "SELECT vgroup, msg_offset, tbname, ts, \"current\", voltage, phase, groupid, location FROM ("
+    + DECODED_MESSAGES_SQL
+    + ") WHERE topic = 'topic_meters' AND NOT is_corrupt"
+)
+STREAM_GROWTH_RATE_SQL = growth.weekly_growth_rate_sql(
+    "(SELECT * FROM (" + DECODED_MESSAGES_SQL + ") WHERE topic = 'topic_meters' AND NOT is_corrupt AND tbname IS NOT NULL)"
+)
+RESUME_METER_TOPIC_SQL = (
+    """
+WITH pos AS (
+  SELECT group_id, topic, vgroup, arg_max(committed_offset, (committed_at, committed_offset)) AS p
+  FROM consumer_offsets GROUP BY ALL),
+subs AS (SELECT DISTINCT group_id, topic FROM consumer_offsets),
+m AS (SELECT * FROM ("""
+    + DECODED_MESSAGES_SQL
+    + """) WHERE NOT is_corrupt)
+SELECT s.group_id, m.topic, m.vgroup, m.msg_offset, m.tbname, m.ts, m."current", m.voltage, m.phase, m.groupid,
+       m.location
+FROM subs s JOIN m ON m.topic = s.topic
+LEFT JOIN pos ON pos.group_id = s.group_id AND pos.topic = m.topic AND pos.vgroup = m.vgroup
+WHERE m.msg_offset >= coalesce(pos.p, 0)
+"""
+)

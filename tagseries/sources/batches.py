@@ -211,7 +211,7 @@ SELECT *, bool_and(reason IS NULL) OVER (PARTITION BY batch_id) AS batch_ok FROM
 
 BATCH_REJECTS_SQL = "SELECT batch_id, row_no, reason FROM (" + CLASSIFIED_BATCHES_SQL + ") WHERE NOT batch_ok"
 
-INGESTED_READINGS_SQL = r"""
+_INGESTED_TEMPLATE = r"""
 WITH v AS (
   SELECT tbname, sent_at, batch_id, row_no,
          epoch_ms(CAST(trim(ts, ' 	') AS BIGINT)) AS ts,
@@ -224,8 +224,17 @@ WITH v AS (
 firsts AS (
   SELECT tbname, groupid, location FROM (
     SELECT *, row_number() OVER (PARTITION BY tbname ORDER BY sent_at, batch_id, ts, row_no) AS rn FROM v)
-  WHERE rn = 1 AND tbname NOT IN (SELECT tbname FROM meter_series)),
-tags AS (SELECT tbname, groupid, location FROM meter_series UNION ALL SELECT * FROM firsts)
+  WHERE rn = 1 AND tbname NOT IN (SELECT tbname FROM {catalog})),
+tags AS (SELECT tbname, groupid, location FROM {catalog} UNION ALL SELECT * FROM firsts)
 SELECT v.tbname, v.ts, v."current", v.voltage, v.phase, t.groupid, t.location
 FROM v JOIN tags t USING (tbname)
 """
+
+
+def ingested_readings_sql(catalog: str = "meter_series") -> str:
+    """Readings an ingest of ``meter_batches`` writes, as DuckDB SQL, given
+    the starting catalog ``catalog`` (a table or parenthesised query)."""
+    return _INGESTED_TEMPLATE.replace("{catalog}", catalog)
+
+
+INGESTED_READINGS_SQL = ingested_readings_sql()
