@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from tagseries.operators import catalog, growth
 from tagseries.session import new_run_dir
-from tagseries.sources import batches, series_table
+from tagseries.functions import naming
+from tagseries.sources import batches, jdbc, series_table
 from tagseries.spec import METER_SPEC
 from tagseries.streaming import ingest, table_topics, topics
 from tagseries.streaming.decode import DECODED_MESSAGES_SQL
@@ -243,6 +244,61 @@ def meter_demo_run(spark: SparkSession, tables_dir: str, name: str = "demo_meter
     return growth.weekly_growth_rate(written)
 
 
+# Building blocks as queries of their own.
+
+
+def lag_rows(spark: SparkSession, tables_dir: str, offset: int = 7) -> DataFrame:
+    """Per reading, the voltage ``offset`` rows earlier in its series."""
+    return growth.lag_rows(table(spark, tables_dir, "meters"), offset=offset)
+
+
+def series_filter(spark: SparkSession, tables_dir: str, name: str = "d0") -> DataFrame:
+    """All readings of one series, by exact name; the filter reaches the scan."""
+    return series_table.series_filter(table(spark, tables_dir, "meters"), name)
+
+
+def series_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The series name with a chosen, renamed subset of reading columns."""
+    return series_table.series_projection(
+        table(spark, tables_dir, "meters"), {"ts": "ts", "voltage": "volts", "location": "location"}
+    )
+
+
+def sql_over_view(spark: SparkSession, tables_dir: str, view: str = "meters_view", min_voltage: int = 225) -> DataFrame:
+    """Name the readings as a view (replacing an earlier view of that name)
+    and select high-voltage readings with parameterised Spark SQL."""
+    jdbc.sql_over_view(spark, table(spark, tables_dir, "meter_series"), view)
+    return jdbc.sql_over_view(
+        spark,
+        table(spark, tables_dir, "meters"),
+        view,
+        f"SELECT tbname, ts, voltage FROM {view} WHERE voltage >= :v",
+        {"v": min_voltage},
+    )
+
+
+def series_append(
+    spark: SparkSession, tables_dir: str, name: str = "meters_append", split_at: str = "2024-03-16"
+) -> DataFrame:
+    """Create a series table and append the readings in two deliveries, split
+    at ``split_at``; a series keeps the tags it was first registered with."""
+    readings = table(spark, tables_dir, "meters")
+    series_table.create_series_table(spark, name, new_run_dir(spark, "append"), replace=True)
+    cut = F.lit(split_at).cast("timestamp")
+    series_table.append_readings(spark, name, readings.where(F.col("ts") < cut), "first")
+    series_table.append_readings(spark, name, readings.where(F.col("ts") >= cut), "second")
+    return series_table.read_series_table(spark, name)
+
+
+def epoch_millis_to_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading times of the raw batch rows, from epoch-millisecond text to
+    timestamps (NULL where the text is not an integer)."""
+    raw = table(spark, tables_dir, "meter_batches")
+    text = F.btrim(F.col("ts"), F.lit(" \t"))
+    millis = F.when(text.rlike(batches.INTEGER_TEXT), text.try_cast("bigint"))
+    return raw.select("batch_id", "row_no", naming.epoch_millis_to_ts(millis).alias("ts"))
+
+
 # DuckDB answers of the jobs above, over the tables registered as views under
 # their names. Composed from the operators' own reference SQL.
 LOAD_METER_TABLE_SQL = series_table.LOADED_READINGS_SQL
@@ -284,3 +340,19 @@ LEFT JOIN pos ON pos.group_id = s.group_id AND pos.topic = m.topic AND pos.vgrou
 WHERE m.msg_offset >= coalesce(pos.p, 0)
 """
 )
+LAG_ROWS_SQL = """
+SELECT tbname, ts, voltage,
+       lag(voltage, 7) OVER (PARTITION BY tbname ORDER BY ts ASC NULLS FIRST, voltage ASC NULLS FIRST)
+         AS voltage_last_week
+FROM meters
+"""
+SERIES_FILTER_SQL = "SELECT * FROM meters WHERE tbname = 'd0'"
+SERIES_PROJECTION_SQL = "SELECT tbname, ts, voltage AS volts, location FROM meters"
+SQL_OVER_VIEW_SQL = "SELECT tbname, ts, voltage FROM meters WHERE voltage >= 225"
+SERIES_APPEND_SQL = series_table.LOADED_READINGS_SQL
+EPOCH_MILLIS_TO_TS_SQL = r"""
+SELECT batch_id, row_no,
+       CASE WHEN regexp_full_match(trim(ts, ' ' || chr(9)), '[+-]?[0-9]+')
+            THEN epoch_ms(TRY_CAST(trim(ts, ' ' || chr(9)) AS BIGINT)) END AS ts
+FROM meter_batches
+"""

@@ -193,15 +193,15 @@ WITH d AS (SELECT DISTINCT ON (batch_id, row_no) * FROM meter_batches),
 c AS (
   SELECT *, CASE
     WHEN tbname IS NULL OR tbname = '' THEN 'missing_tbname'
-    WHEN ts IS NULL OR trim(ts, ' 	') = '' THEN 'missing_ts'
-    WHEN NOT regexp_full_match(trim(ts, ' 	'), '[+-]?[0-9]+') OR TRY_CAST(trim(ts, ' 	') AS BIGINT) IS NULL
+    WHEN ts IS NULL OR trim(ts, ' ' || chr(9)) = '' THEN 'missing_ts'
+    WHEN NOT regexp_full_match(trim(ts, ' ' || chr(9)), '[+-]?[0-9]+') OR TRY_CAST(trim(ts, ' ' || chr(9)) AS BIGINT) IS NULL
       THEN 'bad_ts'
-    WHEN (trim("current", ' 	') <> '' AND NOT regexp_full_match(trim("current", ' 	'), '[+-]?[0-9]+([.][0-9]+)?'))
-      OR (trim(phase, ' 	') <> '' AND NOT regexp_full_match(trim(phase, ' 	'), '[+-]?[0-9]+([.][0-9]+)?'))
-      OR (trim(voltage, ' 	') <> '' AND (NOT regexp_full_match(trim(voltage, ' 	'), '[+-]?[0-9]+')
-                                          OR TRY_CAST(trim(voltage, ' 	') AS INTEGER) IS NULL))
-      OR (trim(groupid, ' 	') <> '' AND (NOT regexp_full_match(trim(groupid, ' 	'), '[+-]?[0-9]+')
-                                          OR TRY_CAST(trim(groupid, ' 	') AS INTEGER) IS NULL))
+    WHEN (trim("current", ' ' || chr(9)) <> '' AND NOT regexp_full_match(trim("current", ' ' || chr(9)), '[+-]?[0-9]+([.][0-9]+)?'))
+      OR (trim(phase, ' ' || chr(9)) <> '' AND NOT regexp_full_match(trim(phase, ' ' || chr(9)), '[+-]?[0-9]+([.][0-9]+)?'))
+      OR (trim(voltage, ' ' || chr(9)) <> '' AND (NOT regexp_full_match(trim(voltage, ' ' || chr(9)), '[+-]?[0-9]+')
+                                          OR TRY_CAST(trim(voltage, ' ' || chr(9)) AS INTEGER) IS NULL))
+      OR (trim(groupid, ' ' || chr(9)) <> '' AND (NOT regexp_full_match(trim(groupid, ' ' || chr(9)), '[+-]?[0-9]+')
+                                          OR TRY_CAST(trim(groupid, ' ' || chr(9)) AS INTEGER) IS NULL))
       THEN 'bad_number'
     WHEN length(location) > 24 THEN 'location_too_long'
   END AS reason
@@ -214,11 +214,11 @@ BATCH_REJECTS_SQL = "SELECT batch_id, row_no, reason FROM (" + CLASSIFIED_BATCHE
 _INGESTED_TEMPLATE = r"""
 WITH v AS (
   SELECT tbname, sent_at, batch_id, row_no,
-         epoch_ms(CAST(trim(ts, ' 	') AS BIGINT)) AS ts,
-         TRY_CAST(nullif(trim("current", ' 	'), '') AS FLOAT) AS "current",
-         TRY_CAST(nullif(trim(voltage, ' 	'), '') AS INTEGER) AS voltage,
-         TRY_CAST(nullif(trim(phase, ' 	'), '') AS FLOAT) AS phase,
-         TRY_CAST(nullif(trim(groupid, ' 	'), '') AS INTEGER) AS groupid,
+         epoch_ms(CAST(trim(ts, ' ' || chr(9)) AS BIGINT)) AS ts,
+         TRY_CAST(nullif(trim("current", ' ' || chr(9)), '') AS FLOAT) AS "current",
+         TRY_CAST(nullif(trim(voltage, ' ' || chr(9)), '') AS INTEGER) AS voltage,
+         TRY_CAST(nullif(trim(phase, ' ' || chr(9)), '') AS FLOAT) AS phase,
+         TRY_CAST(nullif(trim(groupid, ' ' || chr(9)), '') AS INTEGER) AS groupid,
          location
   FROM (""" + CLASSIFIED_BATCHES_SQL + r""") WHERE batch_ok),
 firsts AS (
