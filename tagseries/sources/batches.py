@@ -16,13 +16,14 @@ spaces and tabs; the series name and location are taken as given):
                            voltage or groupid is not an integer of its range;
 * ``location_too_long`` -- the location exceeds the declared maximum.
 
-All of it is column expressions and one exchange on ``batch_id``: rows are
-deduplicated and their batch's verdict computed in the same partitioning.
+All of it is column expressions and aggregations that combine map-side:
+rows are deduplicated, each batch gets a verdict, and the verdict is joined
+back to the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagseries.operators.catalog import first_tags
@@ -76,17 +77,23 @@ def reject_reason(spec: TableSpec = METER_SPEC, max_location: int | None = None)
     )
 
 
-def classify_batches(raw: DataFrame, spec: TableSpec = METER_SPEC) -> DataFrame:
+def classify_batches(
+    raw: DataFrame, spec: TableSpec = METER_SPEC, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Each distinct (batch_id, row_no) with its ``reason`` (NULL when valid)
     and ``batch_ok``: whether every row of its batch is valid.
 
-    One exchange on ``batch_id`` serves both the deduplication of redelivered
-    rows and the per-batch verdict.
+    Redelivered copies of a row are identical, so ``distinct`` removes them;
+    it combines map-side, so even a row delivered very many times costs one
+    row per task in the shuffle. The verdict per batch is an aggregation too,
+    so no batch, however large, is gathered into one task; it is joined back
+    as a broadcast when a bounded count shows it small.
     """
-    rows = raw.withColumn("reason", reject_reason(spec)).repartition(BATCH)
-    rows = rows.dropDuplicates([BATCH, ROW])
-    verdict = F.max(F.col("reason").isNotNull().cast("int")).over(Window.partitionBy(BATCH))
-    return rows.withColumn("batch_ok", verdict == F.lit(0))
+    rows = raw.distinct().withColumn("reason", reject_reason(spec))
+    verdict = raw.groupBy(BATCH).agg(
+        (F.max(reject_reason(spec).isNotNull().cast("int")) == F.lit(0)).alias("batch_ok")
+    )
+    return join_series_sized(rows, verdict, BATCH, "inner", max_broadcast_rows)
 
 
 def batch_rejects(raw: DataFrame, spec: TableSpec = METER_SPEC) -> DataFrame:
