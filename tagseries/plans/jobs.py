@@ -108,7 +108,7 @@ def load_meter_table(spark: SparkSession, tables_dir: str, name: str = "meters")
     return series_table.read_series_table(spark, name)
 
 
-def series_table_scan(spark: SparkSession, tables_dir: str, name: str = "meters") -> DataFrame:
+def series_table_scan(spark: SparkSession, tables_dir: str, name: str = "meters_scanned") -> DataFrame:
     """Load the readings as series table ``name`` and scan all series as one
     relation of time, measures and tags."""
     series_table.load_series_table(spark, table(spark, tables_dir, "meters"), name, new_run_dir(spark, "tables"))
