@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tagseries.operators import catalog, growth
 from tagseries.session import new_run_dir
+from tagseries.functions import growth as growth_functions
 from tagseries.functions import naming
 from tagseries.sources import batches, jdbc, series_table
 from tagseries.spec import METER_SPEC
@@ -299,6 +300,60 @@ def epoch_millis_to_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.select("batch_id", "row_no", naming.epoch_millis_to_ts(millis).alias("ts"))
 
 
+def percent_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reading, the unrounded percent change of voltage against seven
+    rows earlier in its series."""
+    lagged = growth.lag_rows(table(spark, tables_dir, "meters"))
+    return lagged.select(
+        "tbname", "ts", "voltage", "voltage_last_week",
+        growth_functions.percent_change("voltage", "voltage_last_week").alias("pct"),
+    )
+
+
+def round_half_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter steps of voltage around 220 V rounded to one decimal, ties away
+    from zero: ties of both signs occur."""
+    meters = table(spark, tables_dir, "meters")
+    return meters.select(
+        "tbname", "ts", growth_functions.round_half_up((F.col("voltage") - 220) / 4, 1).alias("rounded")
+    )
+
+
+def percent_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reading, the weekly growth as a label; NULL stays NULL."""
+    report = growth.weekly_growth_rate(table(spark, tables_dir, "meters"))
+    return report.select("tbname", "ts", F.col("weekly_growth_rate").alias("label"))
+
+
+def subscribe_earliest(spark: SparkSession, tables_dir: str, topic: str = "topic_meters") -> DataFrame:
+    """A group that subscribes after the messages were written still gets all
+    of them: time, measures and tags of every decoded reading."""
+    return drain_meter_topic(spark, tables_dir, topic).select(*METER_SPEC.scan_columns)
+
+
+def stream_series_name(spark: SparkSession, tables_dir: str, topic: str = "topic_meters") -> DataFrame:
+    """Drained readings with the series name each message carries."""
+    return drain_meter_topic(spark, tables_dir, topic).select("tbname", *METER_SPEC.scan_columns)
+
+
+def bounded_drain(
+    spark: SparkSession, tables_dir: str, topic: str = "topic_meters", files_per_trigger: int = 1
+) -> DataFrame:
+    """Drain ``topic`` in micro-batches of at most ``files_per_trigger`` log
+    files; everything present at start arrives once."""
+    state = topics.drain_topic(
+        spark,
+        _path(tables_dir, "meter_messages"),
+        topic,
+        _unique("bounded"),
+        new_run_dir(spark, "bounded-drain"),
+        max_files_per_trigger=files_per_trigger,
+    )
+    return topics.delivered(spark, state).select(
+        "vgroup", "msg_offset", "tbname", "ts", "current", "voltage", "phase", "groupid", "location"
+    )
+
+
 # DuckDB answers of the jobs above, over the tables registered as views under
 # their names. Composed from the operators' own reference SQL.
 LOAD_METER_TABLE_SQL = series_table.LOADED_READINGS_SQL
@@ -356,3 +411,18 @@ SELECT batch_id, row_no,
             THEN epoch_ms(TRY_CAST(trim(ts, ' ' || chr(9)) AS BIGINT)) END AS ts
 FROM meter_batches
 """
+PERCENT_CHANGE_SQL = (
+    "SELECT tbname, ts, voltage, voltage_last_week, "
+    "(CAST(voltage AS DOUBLE) - voltage_last_week) / nullif(voltage_last_week, 0) * 100 AS pct FROM ("
+    + LAG_ROWS_SQL
+    + ")"
+)
+ROUND_HALF_UP_SQL = "SELECT tbname, ts, round((voltage - 220) / 4, 1) AS rounded FROM meters"
+PERCENT_LABEL_SQL = "SELECT tbname, ts, weekly_growth_rate AS label FROM (" + growth.WEEKLY_GROWTH_RATE_SQL + ")"
+SUBSCRIBE_EARLIEST_SQL = (
+    "SELECT ts, \"current\", voltage, phase, groupid, location FROM (" + DRAIN_METER_TOPIC_SQL + ")"
+)
+STREAM_SERIES_NAME_SQL = (
+    "SELECT tbname, ts, \"current\", voltage, phase, groupid, location FROM (" + DRAIN_METER_TOPIC_SQL + ")"
+)
+BOUNDED_DRAIN_SQL = DRAIN_METER_TOPIC_SQL
