@@ -122,7 +122,9 @@ def ingest_meter_batches(spark: SparkSession, tables_dir: str, name: str = "mete
     the readings written."""
     root = new_run_dir(spark, "ingest")
     series_table.create_series_table(spark, name, root, replace=True, catalog=table(spark, tables_dir, "meter_series"))
-    batches.ingest_batches(spark, table(spark, tables_dir, "meter_batches"), name, "meter_batches", f"{root}/quarantine")
+    batches.ingest_batches(
+        spark, table(spark, tables_dir, "meter_batches"), name, "meter_batches", f"{root}/quarantine", f"{root}/ledger"
+    )
     return series_table.read_series_table(spark, name)
 
 
@@ -233,7 +235,9 @@ def meter_demo_run(spark: SparkSession, tables_dir: str, name: str = "demo_meter
     readings_schema = spark.table(name).schema
     topic = f"{name}_topic"
     table_topics.define_topic(spark, topic, f"{location}/readings", readings_schema)
-    batches.ingest_batches(spark, table(spark, tables_dir, "meter_batches"), name, "demo", f"{root}/quarantine")
+    batches.ingest_batches(
+        spark, table(spark, tables_dir, "meter_batches"), name, "demo", f"{root}/quarantine", f"{root}/ledger"
+    )
     written = series_table.read_series_table(spark, name)
     scanned = series_table.scan_series_table(spark, name)
     drained = table_topics.drain_topic(spark, topic, f"{root}/group").select(*READING_COLUMNS)

@@ -23,8 +23,11 @@ back to the rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagseries.operators.catalog import first_tags
 from tagseries.operators.joins import DEFAULT_BROADCAST_ROWS, join_series_sized
@@ -154,12 +157,62 @@ def ingested_readings(
     return joined.select(*spec.reading_columns)
 
 
+# Batch ids per ledger partition. A write reads only the partitions of its
+# own ids, as long as they are at most MAX_PRUNED_BUCKETS.
+LEDGER_BUCKET = 1 << 16
+MAX_PRUNED_BUCKETS = 10_000
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField(BATCH, T.LongType()),
+        T.StructField("id_bucket", T.LongType()),
+        T.StructField("write_id", T.StringType()),
+    ]
+)
+
+
+def _id_bucket() -> Column:
+    return F.floor(F.col(BATCH) / F.lit(LEDGER_BUCKET)).cast("long")
+
+
+def written_batches(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """Batch ids an ingest has written or quarantined, with their write id."""
+    try:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    except AnalysisException:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def unseen_batches(
+    spark: SparkSession,
+    raw: DataFrame,
+    ledger_path: str,
+    write_id: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Rows of ``raw`` whose batch no other write has handled yet.
+
+    Only the ledger partitions holding the ids of ``raw`` are read when they
+    are few; the ledger entries of ``write_id`` itself are ignored, so a write
+    re-run after a failure handles its batches again.
+    """
+    ids = raw.select(BATCH).distinct().withColumn("id_bucket", _id_bucket())
+    buckets = [r[0] for r in ids.select("id_bucket").distinct().limit(MAX_PRUNED_BUCKETS + 1).collect()]
+    earlier = written_batches(spark, ledger_path).where(F.col("write_id") != F.lit(write_id))
+    if len(buckets) <= MAX_PRUNED_BUCKETS:
+        earlier = earlier.where(F.col("id_bucket").isin(buckets))
+    seen = join_series_sized(
+        earlier.select(BATCH, "id_bucket"), ids, [BATCH, "id_bucket"], "left_semi", max_broadcast_rows
+    ).select(BATCH)
+    return join_series_sized(raw, seen, BATCH, "left_anti", max_broadcast_rows)
+
+
 def ingest_batches(
     spark: SparkSession,
     raw: DataFrame,
     table: str,
     write_id: str,
     quarantine_path: str | None = None,
+    ledger_path: str | None = None,
     spec: TableSpec = METER_SPEC,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> None:
@@ -167,25 +220,39 @@ def ingest_batches(
     table ``table``, registering new series first.
 
     Rejected batches go to ``quarantine_path`` (Parquet, partitioned by
-    ``write_id``) with their reasons. Rerunning the same ``write_id`` replaces
-    that write instead of adding to it, so a restarted ingest does not write
-    its batches twice.
+    ``write_id``) with their reasons. With ``ledger_path``, every batch
+    handled is recorded there, and batches an earlier write handled are
+    skipped: a delivery received again, or a finished ingest started again,
+    writes nothing. A write that failed midway is re-run under the same
+    ``write_id`` and replaces its own partial output.
     """
-    classified = classify_batches(raw, spec)
-    if quarantine_path:
-        rejects = classified.where(~F.col("batch_ok")).select(BATCH, ROW, "reason", F.lit(write_id).alias("write_id"))
-        with _dynamic_overwrite(spark):
-            rejects.write.mode("overwrite").partitionBy("write_id").parquet(quarantine_path)
-    rows = typed_rows(classified, spec)
-    append_readings(
-        spark,
-        table,
-        rows,
-        write_id,
-        spec,
-        max_broadcast_rows,
-        first_order=batch_first_order(spec),
-    )
+    if ledger_path:
+        raw = unseen_batches(spark, raw, ledger_path, write_id, max_broadcast_rows)
+    classified = classify_batches(raw, spec, max_broadcast_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_path:
+            rejects = classified.where(~F.col("batch_ok")).select(
+                BATCH, ROW, "reason", F.lit(write_id).alias("write_id")
+            )
+            with _dynamic_overwrite(spark):
+                rejects.write.mode("overwrite").partitionBy("write_id").parquet(quarantine_path)
+        append_readings(
+            spark,
+            table,
+            typed_rows(classified, spec),
+            write_id,
+            spec,
+            max_broadcast_rows,
+            first_order=batch_first_order(spec),
+        )
+        if ledger_path:
+            handled = classified.select(BATCH).distinct().select(
+                BATCH, _id_bucket().alias("id_bucket"), F.lit(write_id).alias("write_id")
+            )
+            with _dynamic_overwrite(spark):
+                handled.write.mode("overwrite").partitionBy("id_bucket", "write_id").parquet(ledger_path)
+    finally:
+        classified.unpersist()
 
 
 def table_catalog(spark: SparkSession, table: str) -> DataFrame:

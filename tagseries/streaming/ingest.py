@@ -11,22 +11,17 @@ Exactly once, also across restarts and redeliveries:
 * the streaming checkpoint records which files were consumed;
 * every write of a micro-batch is tagged with its id and replaces only its
   own partitions, so a micro-batch re-run after a crash replaces itself;
-* a ledger of the batch ids seen by earlier micro-batches drops batches that
-  are delivered again later. It is partitioned by id range, and a
-  micro-batch reads only the ranges of its own ids.
+* a ledger of the batch ids handled by earlier micro-batches drops batches
+  that are delivered again later (see ``ingest_batches``).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tagseries.operators.joins import DEFAULT_BROADCAST_ROWS, join_series_sized
-from tagseries.sources.batches import BATCH, batch_first_order, classify_batches, typed_rows
-from tagseries.sources.series_table import _dynamic_overwrite, append_readings
+from tagseries.operators.joins import DEFAULT_BROADCAST_ROWS
+from tagseries.sources.batches import ingest_batches
 from tagseries.spec import METER_SPEC, TableSpec
 from tagseries.streaming.topics import stream_path
 
@@ -44,36 +39,6 @@ RAW_BATCH_SCHEMA = T.StructType(
         T.StructField("phase", T.StringType()),
     ]
 )
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("id_bucket", T.LongType()),
-        T.StructField("epoch", T.LongType()),
-    ]
-)
-# Batch ids per ledger partition. A micro-batch's check reads only the
-# partitions of its own ids, as long as they are at most MAX_PRUNED_BUCKETS.
-LEDGER_BUCKET = 1 << 16
-MAX_PRUNED_BUCKETS = 10_000
-
-
-def _id_bucket() -> Column:
-    return F.floor(F.col(BATCH) / F.lit(LEDGER_BUCKET)).cast("long")
-
-
-def _seen_batches(spark: SparkSession, ledger: str, before_epoch: int) -> DataFrame:
-    try:
-        df = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA).select(BATCH, "id_bucket")
-    return df.where(F.col("epoch") < F.lit(before_epoch)).select(BATCH, "id_bucket")
-
-
-def _write_partition(spark: SparkSession, df: DataFrame, path: str, *parts: str) -> None:
-    with _dynamic_overwrite(spark):
-        df.write.mode("overwrite").partitionBy(*parts, "epoch").parquet(path)
-
-
 def ingest_batch_stream(
     spark: SparkSession,
     source_path: str,
@@ -100,32 +65,16 @@ def ingest_batch_stream(
     raw = reader.parquet(stream_path(source_path))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        ids = batch.select(BATCH).distinct().withColumn("id_bucket", _id_bucket())
-        buckets = [r[0] for r in ids.select("id_bucket").distinct().limit(MAX_PRUNED_BUCKETS + 1).collect()]
-        earlier = _seen_batches(session, ledger, epoch_id)
-        if len(buckets) <= MAX_PRUNED_BUCKETS:
-            earlier = earlier.where(F.col("id_bucket").isin(buckets))
-        seen = join_series_sized(earlier, ids, [BATCH, "id_bucket"], "left_semi", max_broadcast_rows).select(BATCH)
-        fresh = join_series_sized(batch, seen, BATCH, "left_anti", max_broadcast_rows)
-        classified = classify_batches(fresh, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            epoch = F.lit(epoch_id).cast("long").alias("epoch")
-            rejects = classified.where(~F.col("batch_ok")).select(BATCH, "row_no", "reason", epoch)
-            _write_partition(session, rejects, quarantine)
-            append_readings(
-                session,
-                table,
-                typed_rows(classified, spec),
-                f"{stream_name}-{epoch_id}",
-                spec,
-                max_broadcast_rows,
-                first_order=batch_first_order(spec),
-            )
-            ledger_rows = classified.select(BATCH).distinct().select(BATCH, _id_bucket().alias("id_bucket"), epoch)
-            _write_partition(session, ledger_rows, ledger, "id_bucket")
-        finally:
-            classified.unpersist()
+        ingest_batches(
+            batch.sparkSession,
+            batch,
+            table,
+            f"{stream_name}-{epoch_id}",
+            quarantine,
+            ledger,
+            spec,
+            max_broadcast_rows,
+        )
 
     query = (
         raw.writeStream.foreachBatch(process)

@@ -65,3 +65,17 @@ def test_ingest_into_table_is_idempotent(spark):
     want = duckdb_answer(B.INGESTED_READINGS_SQL, data_dir("sf0.01"), TABLES)
     assert_same_rows(S.read_series_table(spark, "t_ingest"), want, COLS)
     assert spark.read.parquet(quarantine).count() == B.batch_rejects(raw).count()
+
+
+def test_ledger_skips_batches_handled_by_earlier_writes(spark):
+    root = new_run_dir(spark, "test-ledger")
+    raw = _t(spark, "sf0.01", "meter_batches")
+    S.create_series_table(spark, "t_ledger", root, catalog=_t(spark, "sf0.01", "meter_series"))
+    ledger, quarantine = f"{root}/ledger", f"{root}/quarantine"
+    B.ingest_batches(spark, raw.where("batch_id % 2 = 0"), "t_ledger", "first", quarantine, ledger)
+    # A second delivery repeats the first one's batches and adds the rest.
+    B.ingest_batches(spark, raw, "t_ledger", "second", quarantine, ledger)
+    B.ingest_batches(spark, raw, "t_ledger", "third", quarantine, ledger)
+    want = duckdb_answer(B.INGESTED_READINGS_SQL, data_dir("sf0.01"), TABLES)
+    assert_same_rows(S.read_series_table(spark, "t_ledger"), want, COLS)
+    assert spark.read.parquet(quarantine).where("write_id = 'third'").count() == 0
