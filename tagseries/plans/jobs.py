@@ -25,7 +25,6 @@ from tagseries.streaming import ingest, table_topics, topics
 from tagseries.streaming.decode import DECODED_MESSAGES_SQL
 
 READING_COLUMNS = METER_SPEC.reading_columns
-GROWTH_COLUMNS = ["tbname", "ts", "voltage", "voltage_last_week", "weekly_growth_rate"]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
