@@ -8,7 +8,9 @@ executor can reach.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, uniquely named folder under the shared root for one run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an overwriting write replaces only the partitions it
+    produces, whatever the session's setting; the setting is restored after."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    old = spark.conf.get(key, "STATIC")
+    spark.conf.set(key, "DYNAMIC")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 
 from tagseries.operators.catalog import first_tags
 from tagseries.operators.joins import DEFAULT_BROADCAST_ROWS, join_series_sized
-from tagseries.sources.series_table import _dynamic_overwrite, append_readings
+from tagseries.session import dynamic_partition_overwrite
+from tagseries.sources.series_table import append_readings
 from tagseries.spec import METER_SPEC, TableSpec
 
 BATCH = "batch_id"
@@ -234,7 +235,7 @@ def ingest_batches(
             rejects = classified.where(~F.col("batch_ok")).select(
                 BATCH, ROW, "reason", F.lit(write_id).alias("write_id")
             )
-            with _dynamic_overwrite(spark):
+            with dynamic_partition_overwrite(spark):
                 rejects.write.mode("overwrite").partitionBy("write_id").parquet(quarantine_path)
         append_readings(
             spark,
@@ -249,7 +250,7 @@ def ingest_batches(
             handled = classified.select(BATCH).distinct().select(
                 BATCH, _id_bucket().alias("id_bucket"), F.lit(write_id).alias("write_id")
             )
-            with _dynamic_overwrite(spark):
+            with dynamic_partition_overwrite(spark):
                 handled.write.mode("overwrite").partitionBy("id_bucket", "write_id").parquet(ledger_path)
     finally:
         classified.unpersist()
