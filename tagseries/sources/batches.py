@@ -196,9 +196,11 @@ def unseen_batches(
     are few; the ledger entries of ``write_id`` itself are ignored, so a write
     re-run after a failure handles its batches again.
     """
+    earlier = written_batches(spark, ledger_path).where(F.col("write_id") != F.lit(write_id))
+    if earlier.limit(1).count() == 0:
+        return raw
     ids = raw.select(BATCH).distinct().withColumn("id_bucket", _id_bucket())
     buckets = [r[0] for r in ids.select("id_bucket").distinct().limit(MAX_PRUNED_BUCKETS + 1).collect()]
-    earlier = written_batches(spark, ledger_path).where(F.col("write_id") != F.lit(write_id))
     if len(buckets) <= MAX_PRUNED_BUCKETS:
         earlier = earlier.where(F.col("id_bucket").isin(buckets))
     seen = join_series_sized(
