@@ -358,7 +358,7 @@ def bounded_drain(
 
 
 # DuckDB answers of the jobs above, over the tables registered as views under
-# their names. Composed from the operators' own reference SQL.
+# their names. Composed from the operators' own SQL answers.
 LOAD_METER_TABLE_SQL = series_table.LOADED_READINGS_SQL
 SERIES_TABLE_SCAN_SQL = (
     "SELECT ts, \"current\", voltage, phase, groupid, location FROM (" + series_table.LOADED_READINGS_SQL + ")"
