@@ -14,18 +14,30 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-# Settings that suit large series tables: adaptive execution with skew-join
-# splitting, UTC session time, and Arrow for the few pandas steps.
+# Settings that suit large series tables: adaptive execution that sizes
+# shuffle partitions to about 128 MB and splits skewed joins and rebalances,
+# scan splits of 256 MB, UTC session time, and Arrow for pandas conversions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20, minimum: int = 200) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``: about one
+    per ``partition_bytes``. Adaptive execution coalesces them at run time,
+    so erring high is cheap and erring low makes tasks spill."""
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "tagseries", **conf: str) -> SparkSession:
     """A session with the recommended settings; extra settings override them."""
     builder = SparkSession.builder.appName(app_name)

@@ -14,3 +14,10 @@ def test_cli_writes_the_result(spark, tmp_path):
     out = str(tmp_path / "growth")
     main(["format_series_names", data_dir("sf0.001"), out])
     assert pq.read_table(out).column_names == ["groupid", "tbname", "location"]
+
+
+def test_shuffle_partitions_follow_input_size():
+    from tagseries.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // (128 * 2**20)
