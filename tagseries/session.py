@@ -31,11 +31,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 << 20, minimum: int = 200) -> int:
-    """Initial shuffle partitions for an input of ``input_bytes``: about one
-    per ``partition_bytes``. Adaptive execution coalesces them at run time,
-    so erring high is cheap and erring low makes tasks spill."""
-    return max(minimum, -(-input_bytes // partition_bytes))
+def shuffle_partitions_for(
+    shuffle_bytes: int, partition_bytes: int = 256 << 20, minimum: int = 200, maximum: int = 100_000
+) -> int:
+    """Initial shuffle partitions for ``shuffle_bytes`` of shuffled data (the
+    projected columns, not the whole input): about one per
+    ``partition_bytes``, within [minimum, maximum]. Adaptive execution
+    coalesces small partitions at run time; the cap keeps map-output tracking
+    (maps × reducers) manageable."""
+    return min(maximum, max(minimum, -(-shuffle_bytes // partition_bytes)))
 
 
 def build_session(master: str | None = None, app_name: str = "tagseries", **conf: str) -> SparkSession:

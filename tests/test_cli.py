@@ -20,4 +20,5 @@ def test_shuffle_partitions_follow_input_size():
     from tagseries.session import shuffle_partitions_for
 
     assert shuffle_partitions_for(0) == 200
-    assert shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // (128 * 2**20)
+    assert shuffle_partitions_for(20 * 2**40) == 20 * 2**40 // (256 * 2**20)
+    assert shuffle_partitions_for(10**18) == 100_000
