@@ -156,7 +156,8 @@ def resume_meter_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     commits = table(spark, tables_dir, "consumer_offsets")
     state = topics.resume_groups(spark, _path(tables_dir, "meter_messages"), commits, new_run_dir(spark, "resume"))
     return topics.delivered(spark, state).select(
-        "group_id", "topic", "vgroup", "msg_offset", "tbname", "ts", "current", "voltage", "phase", "groupid", "location"
+        "group_id", "topic", "vgroup", "msg_offset", "tbname",
+        "ts", "current", "voltage", "phase", "groupid", "location",
     )
 
 
@@ -380,7 +381,9 @@ DRAIN_METER_TOPIC_SQL = (
     + ") WHERE topic = 'topic_meters' AND NOT is_corrupt"
 )
 STREAM_GROWTH_RATE_SQL = growth.weekly_growth_rate_sql(
-    "(SELECT * FROM (" + DECODED_MESSAGES_SQL + ") WHERE topic = 'topic_meters' AND NOT is_corrupt AND tbname IS NOT NULL)"
+    "(SELECT * FROM ("
+    + DECODED_MESSAGES_SQL
+    + ") WHERE topic = 'topic_meters' AND NOT is_corrupt AND tbname IS NOT NULL)"
 )
 RESUME_METER_TOPIC_SQL = (
     """

@@ -74,7 +74,10 @@ def reject_reason(spec: TableSpec = METER_SPEC, max_location: int | None = None)
         .when(_blank(spec.time), F.lit("missing_ts"))
         .when(~ts.rlike(INTEGER_TEXT) | ms.isNull(), F.lit("bad_ts"))
         .when(
-            _bad_decimal("current") | _bad_decimal("phase") | _bad_integer("voltage", "int") | _bad_integer("groupid", "int"),
+            _bad_decimal("current")
+            | _bad_decimal("phase")
+            | _bad_integer("voltage", "int")
+            | _bad_integer("groupid", "int"),
             F.lit("bad_number"),
         )
         .when(F.char_length(F.col("location")) > F.lit(limit), F.lit("location_too_long"))

@@ -1,5 +1,6 @@
 """Comparison of Spark results with DuckDB answers over the same tables."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -15,40 +16,37 @@ def duckdb_answer(sql: str, sf_dir: str, tables: list[str]) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    """A comparable form: floats to 6 places, times to UTC microseconds."""
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        v = v.item()
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.value // 1000
-    if hasattr(v, "isoformat") and not isinstance(v, str):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.value // 1000
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(None if (x is pd.NaT) else _norm_value(None if (not isinstance(x, (list, bytes, str)) and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, x if x is not None else 0) if not isinstance(x, str) else (x is None, x) for x in r))
+    """Rows of a pandas answer, normalised and sorted."""
+    rows = [tuple(_norm_value(x) for x in rec) for rec in df[columns].itertuples(index=False, name=None)]
+    return sorted(rows, key=_sort_key)
 
 
 def spark_rows(sdf, columns: list[str]) -> list[tuple]:
-    out = []
-    for r in sdf.select(*columns).collect():
-        out.append(tuple(_norm_value(x) for x in r))
-    return sorted(out, key=lambda r: tuple((x is None, x if x is not None else 0) if not isinstance(x, str) else (x is None, x) for x in r))
+    """Rows of a Spark result, normalised and sorted."""
+    rows = [tuple(_norm_value(x) for x in r) for r in sdf.select(*columns).collect()]
+    return sorted(rows, key=_sort_key)
 
 
 def assert_same_rows(sdf, expected: pd.DataFrame, columns: list[str]) -> None:
