@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 # Settings that suit large series tables: adaptive execution that sizes
 # shuffle partitions to about 128 MB and splits skewed joins and rebalances,
@@ -82,3 +83,10 @@ def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, old)
+
+
+def ensure_folder(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]) -> None:
+    """Make sure the Parquet folder ``path`` exists, so that reading it before
+    any data arrived gives an empty table with ``schema``. An empty append
+    adds no rows and leaves data already there untouched."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)

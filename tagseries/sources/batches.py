@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from tagseries.operators.catalog import first_tags
 from tagseries.operators.joins import DEFAULT_BROADCAST_ROWS, join_series_sized
-from tagseries.session import dynamic_partition_overwrite
+from tagseries.session import dynamic_partition_overwrite, ensure_folder
 from tagseries.sources.series_table import append_readings
 from tagseries.spec import METER_SPEC, TableSpec
 
@@ -233,6 +233,7 @@ def ingest_batches(
     ``write_id`` and replaces its own partial output.
     """
     if ledger_path:
+        ensure_folder(spark, ledger_path, LEDGER_SCHEMA, ["id_bucket", "write_id"])
         raw = unseen_batches(spark, raw, ledger_path, write_id, max_broadcast_rows)
     classified = classify_batches(raw, spec, max_broadcast_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
