@@ -81,3 +81,13 @@ def test_drain_timeout_raises(spark):
     log = f"{data_dir('sf0.01')}/meter_messages.parquet"
     with pytest.raises(TimeoutError):
         topics.drain_topic(spark, log, "topic_meters", "g-timeout", new_run_dir(spark, "test-timeout"), timeout_s=0.001)
+
+
+def test_drain_raises_when_the_stream_fails(spark, tmp_path):
+    # A made-up log whose offsets are text, which the log schema cannot read.
+    bad = spark.createDataFrame([("topic_meters", 0, "x", "d1", b"{}", None)],
+                                "topic string, vgroup int, msg_offset string, tbname string, payload binary, produced_at timestamp")
+    bad.write.parquet(str(tmp_path / "log"))
+    with pytest.raises(Exception) as failure:
+        topics.drain_topic(spark, str(tmp_path / "log"), "topic_meters", "g-fail", new_run_dir(spark, "test-fail"))
+    assert not isinstance(failure.value, TimeoutError)
