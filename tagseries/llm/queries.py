@@ -3,11 +3,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagseries.llm import near_documents
+from tagseries.llm import exact_documents, languages, near_documents, near_vectors, toxic_spans
+
+
+def _share(parts: int) -> Column:
+    """Which of ``parts`` equal shares a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their shingles."""
     return near_documents.near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents with the same text; the latest of each stays."""
+    return exact_documents.exact_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of them."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    model = languages.fit_languages(docs.where(_share(4) != 2))
+    found = languages.identify_languages(docs, model)
+    return found.select("doc_id", F.coalesce(_share(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic words, learned from two thirds of the
+    labels."""
+    docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxic_spans.fit_spans(docs, labels.where(_share(3) != 1))
+    found = toxic_spans.score_spans(docs, model)
+    return found.select("doc_id", F.coalesce(_share(3) == 1, F.lit(False)).alias("held_out"), "score", "predicted", "spans")
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return near_vectors.near_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))

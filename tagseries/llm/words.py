@@ -47,7 +47,8 @@ def _powers_of(base: int, n: int) -> np.ndarray:
 
 class Words:
     """The words of some consecutive texts: 64-bit hashes in ``hashes``; text
-    ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
+    ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``. ``starts`` and
+    ``lengths`` place each word in the texts' bytes."""
 
     def __init__(self, data: np.ndarray, text_offsets: np.ndarray, lower: bool = False):
         inside = ~_IS_SPACE[data]
@@ -66,10 +67,21 @@ class Words:
             place = np.arange(len(letters)) - np.repeat(first, lengths)
             codes = _BYTE_CODES[letters] * _powers_of(_BASE, int(lengths.max()))[place]
             self.hashes = mix64(np.add.reduceat(codes, first) + lengths.astype(np.uint64))
+            self._letters = codes, place, first
         else:
             self.hashes = np.zeros(0, np.uint64)
+            self._letters = None
+        self.starts, self.lengths = starts, lengths
         self._sums: np.ndarray | None = None
 
+    def prefix_hashes(self, n: int) -> np.ndarray:
+        """A hash of each word's first ``n`` bytes (of the whole word, if it
+        has fewer), apart from that of equal words."""
+        if self._letters is None:
+            return self.hashes
+        codes, place, first = self._letters
+        return mix64(np.add.reduceat(np.where(place < n, codes, np.uint64(0)), first) + np.uint64(n << 32))
+
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of each word sequence from ``starts[i]`` up to ``ends[i]``
         (not included); equal sequences have equal hashes wherever they are."""
