@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagseries.llm import exact_documents, languages, near_documents, near_vectors, toxic_spans
+from tagseries.llm import backoff_scores, exact_documents, languages, near_documents, near_vectors, repeated_passages, toxic_spans
 
 
 def _share(parts: int) -> Column:
@@ -44,3 +44,14 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of embeddings of one label that point almost the same way."""
     return near_vectors.near_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without its passages of 35 words that occur twice."""
+    found = repeated_passages.remove_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log-probability under a model of nine tenths of them."""
+    return backoff_scores.score_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), _share(10) != 0)

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from tagseries.llm.words import Words, text_runs
 
 # A word's features: itself and its first 5, 7 and 9 bytes, in this many buckets.
-PREFIXES, BUCKETS = (5, 7, 9), 1 << 18
+PREFIXES, BUCKETS = (5, 7, 9), 1 << 21
 # Labelled documents that tell which words are toxic, at most: toxic ones, and
 # four times as many clean ones. They are those with the smallest hashes. The
 # chain itself is fitted on up to CHAIN_ROWS of either kind among them.
 TRAINING_ROWS, CHAIN_ROWS = 2000, 600
 # How much likelier (as a logarithm) a feature's texts must be under its own
 # share of toxic texts than under the usual one.
-EVIDENCE = 18.0
+EVIDENCE = 12.0
 # A chain has at most this many words; a longer text is several chains.
 CHAIN_WORDS = 128
 TOXIC_AT = 0.7
@@ -57,7 +57,7 @@ def letters(data: np.ndarray) -> np.ndarray:
 def features(words: Words) -> np.ndarray:
     """Feature buckets of each word, one column a feature."""
     columns = [words.hashes, *(words.prefix_hashes(n) for n in PREFIXES)]
-    return np.stack([(c >> np.uint64(46)).astype(np.int32) for c in columns], axis=1)
+    return np.stack([(c >> np.uint64(43)).astype(np.int32) for c in columns], axis=1)
 
 
 def _padded(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
