@@ -3,10 +3,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagseries.llm import backoff_scores, exact_documents, languages, near_documents, near_vectors, repeated_passages, toxic_spans
+from tagseries.llm import (
+    backoff_scores,
+    exact_documents,
+    languages,
+    mixing,
+    near_documents,
+    near_lines,
+    near_vectors,
+    pieces,
+    repeated_passages,
+    toxic_spans,
+)
 
 
 def _share(parts: int) -> Column:
@@ -55,3 +68,43 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log-probability under a model of nine tenths of them."""
     return backoff_scores.score_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), _share(10) != 0)
+
+
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether they decode to its text."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    model = pieces.read_pieces(piece_model_path())
+    found = pieces.decode_texts(pieces.encode_texts(docs, model), model)
+    return found.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def with_topic(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``topic``: what kind of text a document is."""
+    text = F.coalesce("text", F.lit(""))
+    kind = F.when(text.contains(" | "), "table").when(text.contains("http"), "web").when(F.length(text) < 500, "note").when(F.length(text) < 5000, "article")
+    return docs.withColumn("topic", kind.otherwise("book"))
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed so that small sources, languages and topics gain weight
+    while three quarters of all words stay."""
+    own = with_topic(docs)
+    powers = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+    return mixing.mix_sources(own, {c: mixing.tempered_targets(own, c, p) for c, p in powers.items()}, share=0.75)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance in the mix, and whether it is drawn."""
+    found = mixed(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return found.select("doc_id", "source", "lang", "topic", "probability", "repeats", "kept")
+
+
+def documents_without_near_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with one occurrence of each group of similar lines."""
+    found = near_lines.remove_near_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return found.select("doc_id", "text", "lines_removed")

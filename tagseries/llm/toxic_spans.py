@@ -192,6 +192,24 @@ def fit_spans(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     return model
 
 
+def _score(m: SpanModel, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
+    """Each text's score, and the toxic words of those that reach TOXIC_AT."""
+    runs = [(offsets, Words(letters(data), offsets)) for _, _, data, offsets in text_runs(texts)]
+    offsets = np.cumsum(np.concatenate([[0], *(np.diff(w.offsets) for _, w in runs)])).astype(np.int64)
+    emissions = np.concatenate([[], *(m.weights[features(w)].sum(axis=1) + m.bias for _, w in runs)])
+    starts = np.concatenate([np.zeros(0, np.int64), *(w.starts - np.repeat(o[:-1], np.diff(w.offsets)) for o, w in runs)])
+    lengths = np.concatenate([np.zeros(0, np.int64), *(w.lengths for _, w in runs)])
+    pieces, text = chains(offsets)
+    found, chances = tag(emissions, pieces, m.moves, 0.3)
+    score = np.clip(-np.expm1(np.bincount(text, np.log1p(-np.minimum(found, 1 - 1e-12)), len(texts))), 0, 1)
+    spans: list[list[dict]] = [[] for _ in range(len(texts))]
+    for k in np.flatnonzero(score >= TOXIC_AT):
+        own = np.arange(offsets[k], offsets[k + 1])
+        own = own[chances[own] >= 0.5]
+        spans[k] = [{"start": int(starts[i]), "end": int(starts[i] + lengths[i]), "chance": float(chances[i])} for i in own]
+    return score, spans
+
+
 def score_spans(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores every text: the id, ``score`` (chance that it has a toxic word),
     ``predicted`` (1 from a score of 0.7) and ``spans``, the toxic words of
@@ -200,27 +218,24 @@ def score_spans(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", text_
     NULL and empty texts score 0. Nothing but the text is used.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("chance", pa.float64())]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
         for batch in batches:
-            runs = [(offsets, Words(letters(data), offsets)) for _, _, data, offsets in text_runs(batch["text"])]
-            offsets = np.cumsum(np.concatenate([[0], *(np.diff(w.offsets) for _, w in runs)]))
-            emissions = np.concatenate([[], *(m.weights[features(w)].sum(axis=1) + m.bias for _, w in runs)])
-            starts = np.concatenate([np.zeros(0, np.int64), *(w.starts - np.repeat(o[:-1], np.diff(w.offsets)) for o, w in runs)])
-            lengths = np.concatenate([np.zeros(0, np.int64), *(w.lengths for _, w in runs)])
-            pieces, text = chains(offsets)
-            found, chances = tag(emissions, pieces, m.moves, 0.3)
-            clean = np.bincount(text, np.log1p(-np.minimum(found, 1 - 1e-12)), batch.num_rows)
-            score = np.clip(-np.expm1(clean), 0, 1)
-            spans = [[] for _ in range(batch.num_rows)]
-            for k in np.flatnonzero(score >= TOXIC_AT):
-                own = np.arange(offsets[k], offsets[k + 1])
-                own = own[chances[own] >= 0.5]
-                spans[k] = [{"start": int(starts[i]), "end": int(starts[i] + lengths[i]), "chance": float(chances[i])} for i in own]
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("chance", pa.float64())]))
+            score, spans = _score(shared.value, batch["text"])
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(score), pa.array((score >= TOXIC_AT).astype(np.int32)), pa.array(spans, kind)], ["id", "score", "predicted", "spans"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(scored, f"id {kind}, score double, predicted int, spans array<struct<start:int,end:int,chance:double>>").withColumnRenamed("id", id_col)
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, score double, predicted int, spans array<struct<start:int,end:int,chance:double>>"
+    return rows.mapInArrow(scored, schema).withColumnRenamed("id", id_col)
+
+
+def clean_documents(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below the threshold, as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_score(shared.value, batch[text_col])[0] < TOXIC_AT))
+
+    return docs.mapInArrow(clean, docs.schema)
