@@ -20,7 +20,7 @@ from tagseries.llm.words import Words, mix64, text_runs
 # counts of its own words and pairs only, so no task holds the whole model.
 SHARD_BYTES = 4 << 20
 # The keys of this many shards' worth of text are counted in one task.
-SHARDS_PER_RANGE = 8
+SHARDS_PER_RANGE = 4
 # Weight of the pairs against the single words, and what each known word gives
 # up of its count for unknown ones, which count as one word together.
 PAIR_WEIGHT, DISCOUNT = 0.5, 0.5
@@ -55,6 +55,16 @@ def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys byte by byte, highest first: the high bytes hardly change
+    from key to key, so the shuffle's compression removes them."""
+    return keys.byteswap().view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(blob: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(8, -1).T).view(np.uint64).ravel().byteswap()
+
+
 def _asked(ranges: int):
     def asked(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -62,15 +72,15 @@ def _asked(ranges: int):
         train = np.repeat(table["train"].to_numpy(), tokens.sizes)
         counts = np.bincount(np.concatenate([tokens.word[train], tokens.pair[train]]), minlength=len(tokens.keys)).astype(np.uint32)
         cuts = _cuts(tokens.keys, ranges)
-        cut = lambda values: pa.array([values[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
-        return pa.table({"shard": pa.array([table["shard"][0].as_py()] * ranges, pa.int64()), "range": pa.array(range(ranges), pa.int32()), "keys": cut(tokens.keys), "counts": cut(counts)})
+        cut = lambda values, to_bytes: pa.array([to_bytes(values[i:j]) for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
+        return pa.table({"shard": pa.array([table["shard"][0].as_py()] * ranges, pa.int64()), "range": pa.array(range(ranges), pa.int32()), "keys": cut(tokens.keys, _packed), "counts": cut(counts, np.ndarray.tobytes)})
 
     return asked
 
 
 def _answered(table: pa.Table) -> pa.Table:
     """For each shard, the whole corpus's counts of the keys it asked for."""
-    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
+    keys = [_unpacked(x) for x in table["keys"].to_pylist()]
     counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(places, counts, len(distinct)).astype(np.int64)
