@@ -10,7 +10,7 @@ spaces and tabs; the series name and location are taken as given):
 
 * ``missing_tbname``    -- the name is NULL or empty;
 * ``missing_ts``        -- the time is NULL or blank;
-* ``bad_ts``            -- the time is not a base-10 integer (epoch ms);
+* ``bad_ts``            -- the time is not a base-10 integer (epoch ms) in the years 1 to 9999;
 * ``bad_number``        -- a non-blank current or phase is not a decimal
                            (sign, digits, optional fraction), or a non-blank
                            voltage or groupid is not an integer of its range;
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagseries.functions.naming import epoch_millis_to_ts
 from tagseries.operators.catalog import first_tags
 from tagseries.operators.joins import DEFAULT_BROADCAST_ROWS, join_series_sized
 from tagseries.session import dynamic_partition_overwrite, ensure_folder
@@ -39,8 +40,8 @@ BATCH = "batch_id"
 ROW = "row_no"
 SENT = "sent_at"
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _trimmed(c: str) -> Column:
@@ -72,7 +73,7 @@ def reject_reason(spec: TableSpec = METER_SPEC, max_location: int | None = None)
     return (
         F.when(F.col(spec.key).isNull() | (F.col(spec.key) == F.lit("")), F.lit("missing_tbname"))
         .when(_blank(spec.time), F.lit("missing_ts"))
-        .when(~ts.rlike(INTEGER_TEXT) | ms.isNull(), F.lit("bad_ts"))
+        .when(~ts.rlike(INTEGER_TEXT) | epoch_millis_to_ts(ms).isNull(), F.lit("bad_ts"))
         .when(
             _bad_decimal("current")
             | _bad_decimal("phase")
@@ -116,7 +117,7 @@ def typed_rows(classified: DataFrame, spec: TableSpec = METER_SPEC) -> DataFrame
     ok = classified.where(F.col("batch_ok"))
     return ok.select(
         F.col(spec.key),
-        F.timestamp_millis(_trimmed(spec.time).try_cast("bigint")).alias(spec.time),
+        epoch_millis_to_ts(_trimmed(spec.time).try_cast("bigint")).alias(spec.time),
         _number("current", "float").alias("current"),
         _number("voltage", "int").alias("voltage"),
         _number("phase", "float").alias("phase"),

@@ -17,6 +17,8 @@ Exactly once, also across restarts and redeliveries:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,7 +60,8 @@ def ingest_batch_stream(
     """
     root = state_root.rstrip("/")
     ledger, quarantine, checkpoint = f"{root}/ledger", f"{root}/quarantine", f"{root}/checkpoint"
-    stream_name = root.rsplit("/", 1)[-1]
+    # Streams with other state write under other ids, whatever their folder's name.
+    stream_name = f"stream-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
     reader = spark.readStream.schema(RAW_BATCH_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
