@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagseries.llm.tables import written
@@ -11,18 +11,24 @@ from tagseries.llm.tables import written
 TOLERANCE, MOST_SWEEPS = 0.001, 50
 
 
-def tempered_targets(docs: DataFrame, column: str, power: float, text_col: str = "text") -> DataFrame:
+def word_cells(docs: DataFrame, columns: list[str], text_col: str = "text") -> DataFrame:
+    """The words of each combination of values of ``columns``, counted in one
+    pass over the texts: the columns as strings, and ``words``."""
+    values = [F.col(name).cast("string").alias(name) for name in columns]
+    counted = docs.select(*values, word_count(text_col).alias("words"))
+    return written(counted.groupBy(*columns).agg(F.sum("words").alias("words")), "cells")
+
+
+def tempered_targets(cells: DataFrame, column: str, power: float) -> DataFrame:
     """Targets that lie between a column's own shares of all words (a power of
     1) and equal ones (0): columns ``value`` and ``share``."""
-    own = docs.groupBy(F.col(column).cast("string").alias("value")).agg(F.sum(word_count(text_col)).alias("n"))
+    own = cells.groupBy(F.col(column).alias("value")).agg(F.sum("words").alias("n"))
     return own.where("n > 0").select("value", F.pow("n", F.lit(power)).alias("share"))
 
 
-def word_count(text_col: str):
+def word_count(text_col: str) -> Column:
     """The words of a text, 0 for NULL; a document's weight in the mix."""
-    blanks = "\t\n\x0b\x0c\r"
-    words = F.split(F.trim(F.translate(F.col(text_col), blanks, " " * len(blanks))), " +")
-    return F.coalesce(F.when(F.trim(F.translate(F.col(text_col), blanks, " " * len(blanks))) == "", 0).otherwise(F.size(words)), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def _rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
@@ -56,13 +62,16 @@ def _rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return weighted.drop("off")
 
 
-def mix_sources(docs: DataFrame, targets: dict[str, DataFrame], share: float = 0.5, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mix_sources(
+    docs: DataFrame, targets: dict[str, DataFrame], share: float = 0.5, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", cells: DataFrame | None = None
+) -> DataFrame:
     """Samples documents so that words meet the target shares of each column.
 
     ``targets`` maps a column of ``docs`` to a table of its values (``value``)
     and their relative weights (``share``); NULL is a value like any other.
     Values without a target get none of the mix; targets without a document
-    are left out. ``share`` is how much of all words to keep.
+    are left out. ``share`` is how much of all words to keep. ``cells`` are the
+    ``word_cells`` of the targets' columns, if they are counted already.
 
     Returns ``docs`` with three more columns, which replace any of the same
     names: ``probability`` of being kept, ``kept`` (drawn by a hash of the id,
@@ -72,8 +81,7 @@ def mix_sources(docs: DataFrame, targets: dict[str, DataFrame], share: float = 0
     """
     added = ("probability", "kept", "repeats")
     docs = docs.drop(*(c for c in added if c not in targets))
-    values = [F.col(name).cast("string").alias(name) for name in targets]
-    cells = written(docs.select(*values, word_count(text_col).alias("words")).groupBy(*targets).agg(F.sum("words").alias("words")), "cells")
+    cells = word_cells(docs, list(targets), text_col) if cells is None else cells
     rates = _rake(cells, targets).withColumn("_rate", F.coalesce(F.try_divide(F.col("weight") * share, F.col("words")), F.lit(share)))
     rates = rates.select(*(F.col(name).alias(f"_cell_{i}") for i, name in enumerate(targets)), "_rate")
     same = F.lit(True)

@@ -95,7 +95,8 @@ def mixed(docs: DataFrame) -> DataFrame:
     while three quarters of all words stay."""
     own = with_topic(docs)
     powers = {"source": 0.7, "lang": 0.8, "topic": 0.9}
-    return mixing.mix_sources(own, {c: mixing.tempered_targets(own, c, p) for c, p in powers.items()}, share=0.75)
+    cells = mixing.word_cells(own, list(powers))
+    return mixing.mix_sources(own, {c: mixing.tempered_targets(cells, c, p) for c, p in powers.items()}, share=0.75, cells=cells)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
