@@ -113,36 +113,40 @@ def tag(emissions: np.ndarray, offsets: np.ndarray, moves: np.ndarray, marginals
     return scores, chances
 
 
-def _distinct_texts(runs: list[Words]) -> np.ndarray:
+def _smallest_pairs(words: Words) -> np.ndarray:
+    """Each text's smallest word pair by two orders, one row an order."""
+    starts = np.arange(max(0, len(words.hashes) - 1))
+    pairs = words.span_hashes(starts, starts + 2)
+    least = np.zeros((2, len(words.offsets) - 1), np.uint64)
+    for k, (i, j) in enumerate(zip(words.offsets[:-1], words.offsets[1:])):
+        own = pairs[i : max(i + 1, j - 1)]
+        if j > i and len(own):
+            least[:, k] = own.min(), (own * np.uint64(0x9E3779B97F4A7C15)).min()
+    return least
+
+
+def _distinct_texts(least: np.ndarray) -> np.ndarray:
     """Texts without their near copies, so that no copied text makes its words
-    look typical: of those with the same smallest word pair, by either of two
-    orders, the first."""
-    firsts = [[], []]
-    for w in runs:
-        starts = np.arange(max(0, len(w.hashes) - 1))
-        pairs = w.span_hashes(starts, starts + 2)
-        for i, j in zip(w.offsets[:-1], w.offsets[1:]):
-            own = pairs[i : max(i + 1, j - 1)]
-            firsts[0].append(own.min() if j > i and len(own) else 0)
-            firsts[1].append((own * np.uint64(0x9E3779B97F4A7C15)).min() if j > i and len(own) else 0)
-    keep = np.ones(len(firsts[0]), bool)
-    for values in firsts:
-        _, first = np.unique(np.array(values, np.uint64), return_index=True)
+    look typical: of those with the same smallest word pair, by either order,
+    the first."""
+    keep = np.ones(least.shape[1], bool)
+    for values in least:
+        _, first = np.unique(values, return_index=True)
         keep &= np.isin(np.arange(len(keep)), first)
     return keep
 
 
-def _telling(runs: list[Words], columns: list[np.ndarray], toxic: np.ndarray, use: np.ndarray) -> np.ndarray:
+def _telling(offsets: list[np.ndarray], columns: list[np.ndarray], toxic: np.ndarray, use: np.ndarray) -> np.ndarray:
     """The features that hardly any clean text has, in more toxic texts than
     chance explains."""
     counts, first = np.zeros((2, BUCKETS)), 0
-    for words, own in zip(runs, columns):
-        texts = first + np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+    for ends, own in zip(offsets, columns):
+        texts = first + np.repeat(np.arange(len(ends) - 1), np.diff(ends))
         pairs = np.unique((texts[:, None] * BUCKETS + own)[use[texts]])
         guilty = toxic[pairs // BUCKETS]
         counts[1] += np.bincount(pairs[guilty] % BUCKETS, minlength=BUCKETS)
         counts[0] += np.bincount(pairs[~guilty] % BUCKETS, minlength=BUCKETS)
-        first += len(words.offsets) - 1
+        first += len(ends) - 1
     good, bad = counts
     share, usual = bad / np.maximum(bad + good, 1), np.clip(toxic[use].mean(), 1e-9, 1 - 1e-9)
     evidence = bad * np.log(np.maximum(share, 1e-9) / usual) + good * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
@@ -164,14 +168,21 @@ def fit_spans(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     toxic = table["toxic"].to_numpy() == 1
     if not toxic.any():
         return model
-    runs = [Words(letters(data), offsets) for _, _, data, offsets in text_runs(table["text"].combine_chunks())]
-    columns = [features(w) for w in runs]
-    telling = _telling(runs, columns, toxic, _distinct_texts(runs))
-    lengths = np.concatenate([np.diff(w.offsets) for w in runs])
+    # The hashes of single bytes take many times a text's own size, so they are
+    # let go run by run.
+    ends, columns, least = [], [], []
+    for _, _, data, offsets in text_runs(table["text"].combine_chunks()):
+        words = Words(letters(data), offsets)
+        ends.append(words.offsets)
+        columns.append(features(words))
+        least.append(_smallest_pairs(words))
+    telling = _telling(ends, columns, toxic, _distinct_texts(np.concatenate(least, axis=1)))
+    lengths = np.concatenate([np.diff(e) for e in ends])
     chain = np.zeros(len(toxic), bool)
     for kind in (toxic, ~toxic):
         chain[np.flatnonzero(kind)[:CHAIN_ROWS]] = True
-    columns = np.concatenate(columns)[np.repeat(chain, lengths)]
+    used = np.split(chain, np.cumsum([len(e) - 1 for e in ends])[:-1])
+    columns = np.concatenate([own[np.repeat(use, np.diff(e))] for own, use, e in zip(columns, used, ends)])
     marked = telling[columns].any(axis=1) & np.repeat(toxic[chain], lengths[chain])
     offsets, _ = chains(np.concatenate([[0], np.cumsum(lengths[chain])]))
     inner = np.ones(len(marked), bool)
