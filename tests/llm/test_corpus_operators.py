@@ -108,3 +108,32 @@ def test_lines_and_mix(spark):
     goal = spark.createDataFrame([("big", 1.0), (None, 1.0)], "value string, share double")
     mixed = mixing.mix_sources(docs, {"source": goal}, share=0.4).groupBy("source").agg(F.sum(F.col("probability") * F.col("repeats")).alias("n"))
     assert {r.source: round(r.n, 3) for r in mixed.collect()} == {"big": 80.0, None: 80.0}
+
+
+def _edits(a, b):
+    """How many words must be replaced, added or taken away."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_edited_words(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefghiklmnoprstu") for _ in range(rng.randint(2, 9)))
+    lines = []
+    for n in (4, 5, 7, 8, 9, 10, 12, 16, 20, 24, 30, 45):
+        for k in range(1, 4):
+            for _ in range(4):
+                line = [word() for _ in range(n)]
+                near = list(line)
+                for i in rng.sample(range(n), k):
+                    near[i] = word()
+                lines += [line, near]
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    got = _by_id(near_lines.remove_near_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i in range(1, len(lines), 2):
+        similar = 4 * _edits(lines[i - 1], lines[i]) <= len(lines[i])
+        assert (got[i - 1].lines_removed, got[i].lines_removed) == (0, int(similar)), rows[i]
