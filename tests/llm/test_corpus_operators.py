@@ -137,3 +137,22 @@ def test_lines_with_edited_words(spark):
     for i in range(1, len(lines), 2):
         similar = 4 * _edits(lines[i - 1], lines[i]) <= len(lines[i])
         assert (got[i - 1].lines_removed, got[i].lines_removed) == (0, int(similar)), rows[i]
+
+
+@pytest.mark.parametrize("others", [3, 40, 600])
+def test_linked_lines_in_groups_of_any_size(spark, others):
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choice("abcdefghiklmnoprstu") for _ in range(7))
+    lines, expected = [], []
+    for _ in range(6):
+        core = [word() for _ in range(5)]
+        first = [word(), word(), *core, word(), word()]
+        # The second line is similar to both others, which aren't to each other.
+        second = [word(), *first[1:8], word()]
+        third = [second[0], word(), *core, word(), second[8]]
+        assert [_edits(*pair) for pair in ((first, second), (second, third), (first, third))] == [2, 2, 4]
+        expected += [len(lines) + 1, len(lines) + 2]
+        lines += [first, second, third] + [[word(), word(), *core, word(), word()] for _ in range(others)]
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    got = _by_id(near_lines.remove_near_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert sorted(i for i in got if got[i].lines_removed) == expected
