@@ -156,3 +156,9 @@ def test_linked_lines_in_groups_of_any_size(spark, others):
     rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
     got = _by_id(near_lines.remove_near_lines(spark.createDataFrame(rows, "doc_id long, text string")))
     assert sorted(i for i in got if got[i].lines_removed) == expected
+
+
+def test_short_lines_by_exact_text(spark):
+    rows = [(1, "Read more\n\n12:30\n春眠不覚暁"), (2, "Read more\n\n12:31\n春眠不覚暁"), (3, "read more\n12:30")]
+    got = _by_id(near_lines.remove_near_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].text for i in (1, 2, 3)] == [rows[0][1], "\n12:31", "read more"]
