@@ -73,13 +73,14 @@ def mix_sources(
     are left out. ``share`` is how much of all words to keep. ``cells`` are the
     ``word_cells`` of the targets' columns, if they are counted already.
 
-    Returns ``docs`` with three more columns, which replace any of the same
+    Returns ``docs`` with four more columns, which replace any of the same
     names: ``probability`` of being kept, ``kept`` (drawn by a hash of the id,
     alike in every run; repeated ids are drawn alike) and ``repeats``, how
     often a kept document counts: above 1 where the mix asks for more of a
-    cell than it has. A document without words is kept at the rate of its cell.
+    cell than it has. ``copies`` are whole repeats: the fraction of one is drawn by
+    the same hash. A document without words is kept at the rate of its cell.
     """
-    added = ("probability", "kept", "repeats")
+    added = ("probability", "kept", "repeats", "copies")
     docs = docs.drop(*(c for c in added if c not in targets))
     cells = word_cells(docs, list(targets), text_col) if cells is None else cells
     rates = _rake(cells, targets).withColumn("_rate", F.coalesce(F.try_divide(F.col("weight") * share, F.col("words")), F.lit(share)))
@@ -90,4 +91,13 @@ def mix_sources(
     out = docs.join(rates, same, "left").drop(*(f"_cell_{i}" for i in range(len(targets))))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 52)) / float(1 << 52)
     out = out.withColumn("probability", F.least(F.col("_rate"), F.lit(1.0)))
+    whole = F.floor("_rate")
+    out = out.withColumn("copies", whole + (draw < F.col("_rate") - whole).cast("long"))
     return out.withColumn("kept", draw < F.col("probability")).withColumn("repeats", F.greatest("_rate", F.lit(1.0))).drop("_rate")
+
+
+def drawn_rows(mixed: DataFrame, columns: list[str]) -> DataFrame:
+    """The sample itself: ``columns`` of what ``mix_sources`` returns, with as
+    many rows for each document as it has ``copies``."""
+    drawn = mixed.where("copies > 0")
+    return drawn.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy")).drop("_copy")

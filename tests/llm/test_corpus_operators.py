@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagseries.llm import backoff_scores, exact_documents, languages, mixing, near_documents, near_lines, near_vectors, pieces, repeated_passages, toxic_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -162,3 +163,13 @@ def test_short_lines_by_exact_text(spark):
     rows = [(1, "Read more\n\n12:30\n春眠不覚暁"), (2, "Read more\n\n12:31\n春眠不覚暁"), (3, "read more\n12:30")]
     got = _by_id(near_lines.remove_near_lines(spark.createDataFrame(rows, "doc_id long, text string")))
     assert [got[i].text for i in (1, 2, 3)] == [rows[0][1], "\n12:31", "read more"]
+
+
+def test_mixed_rows_meet_their_targets(spark):
+    rows = [(i, "w " * 10, "en", "small" if i % 10 == 0 else "big") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.source: r["count"] for r in corpus_pipeline.mixed_sources(spark, docs, "").groupBy("source").count().collect()}
+    big, small = 3600**0.7, 400**0.7
+    # Three quarters of all words stay; the small source has to count 1.3 times.
+    assert got["small"] == pytest.approx(3000 * small / (big + small), rel=0.05) and got["small"] > 400
+    assert got["big"] == pytest.approx(3000 * big / (big + small), rel=0.05)
