@@ -17,17 +17,19 @@ BLOCK = 16
 # of B blocks, within a B-th of its square, so the middle between them is at
 # most a quarter of that away from either. A vector reports every orthant of a
 # block that it reaches within REACH of this budget. The whole budget (1.0)
-# would reach some 190 orthants a block; this one reaches about nine, and in
-# trials on random vectors found every one of 600 pairs at a cosine of 0.93.
-REACH = 0.09
+# would reach some 190 orthants a block, this one about nine, and so misses some
+# pairs. Those are found after further rotations, which miss others: together they
+# turn ROTATED dimensions at least. Vectors of up to WHOLE dimensions have few
+# orthants, use the whole budget and miss none.
+REACH, ROTATED, WHOLE = 0.09, 128, 8
 # Of the signs of all blocks, at most this share differs in pairs worth a look;
 # at a cosine of 0.93 an eighth differs on average.
 SIGNS_APART = 0.34
 
 
-def _rotation(n: int) -> np.ndarray:
-    turned, _ = np.linalg.qr(np.random.default_rng(7).normal(size=(n, n)))
-    return turned
+def _rotations(n: int) -> list[np.ndarray]:
+    draw = np.random.default_rng(7)
+    return [np.linalg.qr(draw.normal(size=(n, n)))[0] for _ in range(1 if n <= WHOLE else -(-ROTATED // n))]
 
 
 def _orthants(block: np.ndarray, budget: float) -> list[int]:
@@ -47,25 +49,32 @@ def _orthants(block: np.ndarray, budget: float) -> list[int]:
     return [signs for _, _, signs in found]
 
 
+def _reached(turned: list[np.ndarray], least_cosine: float) -> list[int]:
+    """The cells of a unit vector, given what each rotation makes of it."""
+    n = len(turned[0])
+    count = max(1, round(n / BLOCK))
+    budget = (1.0 if n <= WHOLE else REACH) * (2 - 2 * least_cosine) / count / 4 + 1e-12
+    blocks = [block for x in turned for block in np.array_split(x, count)]
+    return [(b << 32) + s for b, block in enumerate(blocks) for s in _orthants(block, budget)]
+
+
 def _cells(least_cosine: float):
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotations: dict[int, np.ndarray] = {}
+        rotations: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             nodes, keys, signs = [], [], []
             for node, vector in zip(batch["node"].to_pylist(), batch["vector"]):
                 x = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
                 n = len(x)
                 if n not in rotations:
-                    rotations[n] = _rotation(n)
-                x = (x / np.linalg.norm(x)) @ rotations[n]
-                blocks = np.array_split(x, max(1, round(n / BLOCK)))
-                budget = REACH * (2 - 2 * least_cosine) / len(blocks) / 4 + 1e-12
-                word = int.from_bytes(np.packbits(x[:64] >= 0).tobytes().ljust(8, b"\0"), "little", signed=True)
-                for b, block in enumerate(blocks):
-                    own = _orthants(block, budget)
-                    keys += [(b << 32) + s for s in own]
-                    nodes += [node] * len(own)
-                    signs += [word] * len(own)
+                    rotations[n] = _rotations(n)
+                x = x / np.linalg.norm(x)
+                turned = [x @ rotation for rotation in rotations[n]]
+                word = int.from_bytes(np.packbits(turned[0][:64] >= 0).tobytes().ljust(8, b"\0"), "little", signed=True)
+                own = _reached(turned, least_cosine)
+                keys += own
+                nodes += [node] * len(own)
+                signs += [word] * len(own)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (keys, nodes, signs)], ["cell", "node", "signs"])
 
     return cells

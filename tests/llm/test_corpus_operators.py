@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +174,14 @@ def test_mixed_rows_meet_their_targets(spark):
     # Three quarters of all words stay; the small source has to count 1.3 times.
     assert got["small"] == pytest.approx(3000 * small / (big + small), rel=0.05) and got["small"] > 400
     assert got["big"] == pytest.approx(3000 * big / (big + small), rel=0.05)
+
+
+@pytest.mark.parametrize("n", [4, 16, 32])
+def test_vectors_at_the_threshold(spark, n):
+    draw = np.random.default_rng(17)
+    rows = []
+    for i in range(400):
+        x, y = np.linalg.qr(draw.normal(size=(n, 2)))[0].T
+        rows += [(2 * i, x.tolist(), i), (2 * i + 1, (0.9301 * x + (1 - 0.9301**2) ** 0.5 * y).tolist(), i)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert near_vectors.near_vectors(vectors).where("n_links = 1").count() == len(rows)
