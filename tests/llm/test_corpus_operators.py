@@ -185,3 +185,10 @@ def test_vectors_at_the_threshold(spark, n):
         rows += [(2 * i, x.tolist(), i), (2 * i + 1, (0.9301 * x + (1 - 0.9301**2) ** 0.5 * y).tolist(), i)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     assert near_vectors.near_vectors(vectors).where("n_links = 1").count() == len(rows)
+
+
+def test_near_document_stage_with_null_and_repeated_ids(spark):
+    rows = [(None, "a clean text of its own words"), (1, "one more text that stands alone"), (1, "one more text that stands alone"), (2, None), (2, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.without_near_documents(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(set(rows), key=str)
