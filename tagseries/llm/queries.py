@@ -17,8 +17,10 @@ from tagseries.llm import (
     near_lines,
     near_vectors,
     pieces,
+    quality_votes,
     repeated_passages,
     toxic_spans,
+    whitening,
 )
 
 
@@ -109,3 +111,15 @@ def documents_without_near_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with one occurrence of each group of similar lines."""
     found = near_lines.remove_near_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return found.select("doc_id", "text", "lines_removed")
+
+
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's measures, and whether it is good enough to keep."""
+    found = quality_votes.judge_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's coordinates on the four leading components."""
+    return whitening.whiten_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
