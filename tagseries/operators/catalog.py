@@ -131,6 +131,16 @@ def tag_conflicts(
     )
 
 
+def series_tag_history(readings: DataFrame, spec: TableSpec = METER_SPEC) -> DataFrame:
+    """Each distinct tag set a series was seen with, NULL equal to NULL:
+    ``first_ts``, ``last_ts`` and ``n_readings``. A series that returns to an earlier
+    set still has one row for it, so the spans can overlap."""
+    t = spec.time
+    return readings.groupBy(spec.key, *spec.tag_names).agg(
+        F.min(t).alias("first_ts"), F.max(t).alias("last_ts"), F.count(F.lit(1)).alias("n_readings")
+    )
+
+
 def duplicate_readings(readings: DataFrame, spec: TableSpec = METER_SPEC) -> DataFrame:
     """Series times that hold more than one reading.
 
@@ -190,3 +200,7 @@ SELECT tbname, ts, count(*) AS n_rows,
        count(DISTINCT ("current", voltage, phase, groupid, location)) AS n_versions
 FROM meters GROUP BY tbname, ts HAVING count(*) > 1
 """
+
+SERIES_TAG_HISTORY_SQL = """
+SELECT tbname, groupid, location, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_readings FROM meters GROUP BY ALL
+"""

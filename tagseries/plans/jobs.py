@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 
 from tagseries.functions import growth as growth_functions
 from tagseries.functions import naming
-from tagseries.operators import catalog, growth
+from tagseries.operators import catalog, growth, outliers, silence
 from tagseries.session import new_run_dir
 from tagseries.sources import batches, jdbc, series_table
 from tagseries.spec import METER_SPEC
-from tagseries.streaming import ingest, table_topics, topics
+from tagseries.streaming import ingest, live, table_topics, topics
 from tagseries.streaming.decode import DECODED_MESSAGES_SQL
 
 READING_COLUMNS = METER_SPEC.reading_columns
@@ -98,6 +98,31 @@ def batch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.batch_rejects(table(spark, tables_dir, "meter_batches"))
 
 
+def calendar_weekly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and day, mean voltage against seven calendar days earlier."""
+    return growth.calendar_growth(table(spark, tables_dir, "meters"))
+
+
+def series_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tag set a series was seen with, and when."""
+    return catalog.series_tag_history(table(spark, tables_dir, "meters"))
+
+
+def voltage_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose voltage is far outside what their series shows."""
+    return outliers.value_outliers(table(spark, tables_dir, "meters"))
+
+
+def meter_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silence of a day or more, and meters that never reported."""
+    return silence.meter_outages(table(spark, tables_dir, "meters"), table(spark, tables_dir, "meter_series"))
+
+
+def group_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times in which half of a device group's meters or more were silent."""
+    return silence.group_outages(table(spark, tables_dir, "meters"), table(spark, tables_dir, "meter_series"))
+
+
 # Series tables.
 
 
@@ -196,6 +221,18 @@ def stream_growth_rate(spark: SparkSession, tables_dir: str, topic: str = "topic
     return growth.weekly_growth_rate(readings)
 
 
+def live_series_status(spark: SparkSession, tables_dir: str, topic: str = "topic_meters") -> DataFrame:
+    """A group stays subscribed to ``topic`` until it has added every message
+    there is; the newest reading of each series."""
+    return live.caught_up(spark, _path(tables_dir, "meter_messages"), topic, new_run_dir(spark, "series-status"), live.SERIES_STATUS)
+
+
+def group_hourly_averages(spark: SparkSession, tables_dir: str, topic: str = "topic_meters") -> DataFrame:
+    """A group stays subscribed to ``topic`` until it has added every message
+    there is; mean measures by device group and hour."""
+    return live.caught_up(spark, _path(tables_dir, "meter_messages"), topic, new_run_dir(spark, "group-hours"), live.GROUP_HOURS)
+
+
 METERS_SCHEMA = T.StructType(
     [
         T.StructField("tbname", T.StringType()),

@@ -90,3 +90,10 @@ def ensure_folder(spark: SparkSession, path: str, schema: T.StructType, partitio
     any data arrived gives an empty table with ``schema``. An empty append
     adds no rows and leaves data already there untouched."""
     spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` from whatever storage it is on. Only for folders that the
+    same run made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

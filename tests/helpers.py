@@ -23,7 +23,7 @@ def _norm_value(v):
         v = v.item()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.date)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
