@@ -1,4 +1,4 @@
-"""Naming scheme of demo series and conversion of epoch milliseconds."""
+"""Naming scheme of demo series, epoch milliseconds and UTC days."""
 
 from __future__ import annotations
 
@@ -29,3 +29,9 @@ def epoch_millis_to_ts(millis: Column | str, offset_ms: Column | int | None = No
     if offset_ms is not None:
         c = c + (F.lit(offset_ms) if isinstance(offset_ms, int) else offset_ms)
     return F.when(c.between(*EPOCH_MILLIS_RANGE), F.timestamp_millis(c))
+
+
+def utc_day(time: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    c = F.col(time) if isinstance(time, str) else time
+    return F.date_from_unix_date(F.floor(F.unix_micros(c.cast("timestamp")) / 86_400_000_000).cast("int"))

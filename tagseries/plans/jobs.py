@@ -140,6 +140,15 @@ def series_table_scan(spark: SparkSession, tables_dir: str, name: str = "meters_
     return series_table.scan_series_table(spark, name)
 
 
+def repair_series_table(spark: SparkSession, tables_dir: str, name: str = "meters_repaired") -> DataFrame:
+    """Load the readings as series table ``name``, merge copies that agree and
+    set aside those that don't; the table read back."""
+    root = new_run_dir(spark, "tables")
+    series_table.load_series_table(spark, table(spark, tables_dir, "meters"), name, root)
+    series_table.repair_series_table(spark, name, root, f"{root}/disputed")
+    return series_table.read_series_table(spark, name)
+
+
 def ingest_meter_batches(spark: SparkSession, tables_dir: str, name: str = "meters_ingest") -> DataFrame:
     """Validate the raw batches, register new series and append the readings
     of valid batches to a series table that starts with the catalog; return
