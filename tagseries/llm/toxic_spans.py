@@ -29,6 +29,7 @@ EVIDENCE = 12.0
 # A chain has at most this many words; a longer text is several chains.
 CHAIN_WORDS = 128
 TOXIC_AT = 0.7
+SCORED_BYTES = 1 << 22
 
 _LETTER = np.arange(256, dtype=np.uint8)
 _LETTER[65:91] += 32
@@ -221,6 +222,18 @@ def _score(m: SpanModel, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]
     return score, spans
 
 
+def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices with about SCORED_BYTES of text, which bounds the
+    memory that scoring takes. A longer text is a slice of its own."""
+    start = size = 0
+    for i, _, data, _ in text_runs(batch[column]):
+        if size and size + len(data) > SCORED_BYTES:
+            yield batch.slice(start, i - start)
+            start, size = i, 0
+        size += len(data)
+    yield batch.slice(start)
+
+
 def score_spans(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores every text: the id, ``score`` (chance that it has a toxic word),
     ``predicted`` (1 from a score of 0.7) and ``spans``, the toxic words of
@@ -232,7 +245,7 @@ def score_spans(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", text_
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("chance", pa.float64())]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole, "text")):
             score, spans = _score(shared.value, batch["text"])
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(score), pa.array((score >= TOXIC_AT).astype(np.int32)), pa.array(spans, kind)], ["id", "score", "predicted", "spans"])
 
@@ -246,7 +259,7 @@ def clean_documents(docs: DataFrame, model: SpanModel, text_col: str = "text") -
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole, text_col)):
             yield batch.filter(pa.array(_score(shared.value, batch[text_col])[0] < TOXIC_AT))
 
     return docs.mapInArrow(clean, docs.schema)

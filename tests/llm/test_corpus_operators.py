@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tagseries.llm import backoff_scores, exact_documents, languages, mixing, near_documents, near_lines, near_vectors, pieces, repeated_passages, toxic_spans
+from tagseries.llm import backoff_scores, exact_documents, languages, mixing, near_documents, near_lines, near_vectors, pieces, repeated_passages, toxic_spans, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, n long, spans string, hash string"
@@ -192,3 +193,18 @@ def test_near_document_stage_with_null_and_repeated_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = corpus_pipeline.without_near_documents(spark, docs, "").collect()
     assert sorted(map(tuple, got), key=str) == sorted(set(rows), key=str)
+
+
+def test_scores_do_not_depend_on_how_texts_are_cut():
+    rng = np.random.default_rng(2)
+    model = toxic_spans.SpanModel(rng.normal(0, 3, toxic_spans.BUCKETS).astype(np.float32), -6.0, np.array([[0.9, 0.1], [0.4, 0.6]]))
+    texts = [t for t in _texts() for _ in range(4)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    whole = toxic_spans._score(model, batch["text"])[0]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxic_spans, "SCORED_BYTES", 1000)
+        patch.setattr(words, "RUN_BYTES", 300)
+        slices = list(toxic_spans._slices(batch, "text"))
+    assert len(slices) > 5 and sum(s.num_rows for s in slices) == len(texts)
+    assert np.allclose(np.concatenate([toxic_spans._score(model, s["text"])[0] for s in slices]), whole)
+    assert [s.num_rows for s in toxic_spans._slices(batch.slice(0, 0), "text")] == [0]
