@@ -161,6 +161,17 @@ def ingest_meter_batches(spark: SparkSession, tables_dir: str, name: str = "mete
     return series_table.read_series_table(spark, name)
 
 
+def recover_rejected_batches(spark: SparkSession, tables_dir: str, name: str = "meters_recovered") -> DataFrame:
+    """Ingest the raw batches, then append the valid rows of rejected ones; return
+    these readings. Only the faulty rows stay in quarantine."""
+    root = new_run_dir(spark, "recover")
+    quarantine, ledger = f"{root}/quarantine", f"{root}/ledger"
+    series_table.create_series_table(spark, name, root, replace=True, catalog=table(spark, tables_dir, "meter_series"))
+    batches.ingest_batches(spark, table(spark, tables_dir, "meter_batches"), name, "meter_batches", quarantine, ledger)
+    batches.recover_rejected_batches(spark, name, quarantine, ledger)
+    return batches.recovered_readings(spark, name)
+
+
 def stream_ingest_batches(spark: SparkSession, tables_dir: str, name: str = "meters_stream") -> DataFrame:
     """Ingest the raw batches as a stream into a series table that starts
     with the catalog; return the readings written."""

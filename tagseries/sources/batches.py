@@ -23,22 +23,26 @@ back to the rows.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagseries.functions.naming import epoch_millis_to_ts
+from tagseries.functions.naming import epoch_millis_to_ts, utc_day
 from tagseries.operators.catalog import first_tags
 from tagseries.operators.joins import DEFAULT_BROADCAST_ROWS, join_series_sized
 from tagseries.session import dynamic_partition_overwrite, ensure_folder
-from tagseries.sources.series_table import append_readings
+from tagseries.sources.series_table import WRITE_ID, append_readings, clear_day, written_days
 from tagseries.spec import METER_SPEC, TableSpec
 
 BATCH = "batch_id"
 ROW = "row_no"
 SENT = "sent_at"
+# Ends the write ids that recovered readings are stored under.
+RECOVERED = "-recovered"
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -126,6 +130,7 @@ def typed_rows(classified: DataFrame, spec: TableSpec = METER_SPEC) -> DataFrame
         F.col(SENT),
         F.col(BATCH),
         F.col(ROW),
+        *([F.col(HOME)] if HOME in classified.columns else []),
     )
 
 
@@ -166,10 +171,28 @@ def ingested_readings(
 # own ids, as long as they are at most MAX_PRUNED_BUCKETS.
 LEDGER_BUCKET = 1 << 16
 MAX_PRUNED_BUCKETS = 10_000
-LEDGER_SCHEMA = T.StructType(
+# The write that holds a batch's readings: the first one that saw a row of it.
+HOME = "home"
+RAW_BATCH_SCHEMA = T.StructType(
     [
         T.StructField(BATCH, T.LongType()),
+        T.StructField(ROW, T.IntegerType()),
+        T.StructField(SENT, T.TimestampType()),
+        T.StructField("tbname", T.StringType()),
+        T.StructField("groupid", T.StringType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("ts", T.StringType()),
+        T.StructField("current", T.StringType()),
+        T.StructField("voltage", T.StringType()),
+        T.StructField("phase", T.StringType()),
+    ]
+)
+LEDGER_PARTITIONS = ["id_bucket", HOME, "write_id"]
+LEDGER_SCHEMA = T.StructType(
+    [
+        *RAW_BATCH_SCHEMA.fields,
         T.StructField("id_bucket", T.LongType()),
+        T.StructField(HOME, T.StringType()),
         T.StructField("write_id", T.StringType()),
     ]
 )
@@ -179,38 +202,37 @@ def _id_bucket() -> Column:
     return F.floor(F.col(BATCH) / F.lit(LEDGER_BUCKET)).cast("long")
 
 
-def written_batches(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Batch ids an ingest has written or quarantined, with their write id."""
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+def handled_rows(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """Raw rows that an ingest has handled, each with the write that brought it
+    (``write_id``) and the one that holds its batch's readings (``home``)."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
 
-def unseen_batches(
-    spark: SparkSession,
-    raw: DataFrame,
-    ledger_path: str,
-    write_id: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+def _rows_of_same_batches(
+    spark: SparkSession, raw: DataFrame, ledger_path: str, max_broadcast_rows: int
 ) -> DataFrame:
-    """Rows of ``raw`` whose batch no other write has handled yet.
-
-    Only the ledger partitions holding the ids of ``raw`` are read when they
-    are few; the ledger entries of ``write_id`` itself are ignored, so a write
-    re-run after a failure handles its batches again.
-    """
-    earlier = written_batches(spark, ledger_path).where(F.col("write_id") != F.lit(write_id))
-    if earlier.limit(1).count() == 0:
-        return raw
+    """Handled rows of the batches in ``raw``. Only the ledger partitions of their
+    ids are read when these are few."""
     ids = raw.select(BATCH).distinct().withColumn("id_bucket", _id_bucket())
     buckets = [r[0] for r in ids.select("id_bucket").distinct().limit(MAX_PRUNED_BUCKETS + 1).collect()]
+    earlier = handled_rows(spark, ledger_path)
     if len(buckets) <= MAX_PRUNED_BUCKETS:
         earlier = earlier.where(F.col("id_bucket").isin(buckets))
-    seen = join_series_sized(
-        earlier.select(BATCH, "id_bucket"), ids, [BATCH, "id_bucket"], "left_semi", max_broadcast_rows
-    ).select(BATCH)
-    return join_series_sized(raw, seen, BATCH, "left_anti", max_broadcast_rows)
+    return join_series_sized(earlier, ids, [BATCH, "id_bucket"], "left_semi", max_broadcast_rows)
+
+
+def _new_rows(
+    spark: SparkSession, raw: DataFrame, ledger_path: str, write_id: str, max_broadcast_rows: int
+) -> DataFrame:
+    """Distinct rows of ``raw`` that no write has handled, with their ``home``."""
+    earlier = _rows_of_same_batches(spark, raw, ledger_path, max_broadcast_rows)
+    rows = raw.select(*RAW_BATCH_SCHEMA.names).distinct()
+    if earlier.isEmpty():
+        return rows.withColumn(HOME, F.lit(write_id))
+    rows = join_series_sized(rows, earlier.select(BATCH, ROW), [BATCH, ROW], "left_anti", max_broadcast_rows)
+    homes = earlier.groupBy(BATCH).agg(F.min(HOME).alias(HOME))
+    rows = join_series_sized(rows, homes, BATCH, "left", max_broadcast_rows)
+    return rows.withColumn(HOME, F.coalesce(HOME, F.lit(write_id)))
 
 
 def ingest_batches(
@@ -227,42 +249,128 @@ def ingest_batches(
     table ``table``, registering new series first.
 
     Rejected batches go to ``quarantine_path`` (Parquet, partitioned by
-    ``write_id``) with their reasons. With ``ledger_path``, every batch
-    handled is recorded there, and batches an earlier write handled are
-    skipped: a delivery received again, or a finished ingest started again,
-    writes nothing. A write that failed midway is re-run under the same
-    ``write_id`` and replaces its own partial output.
+    ``write_id``) with their reasons. A write that failed midway is re-run under
+    the same ``write_id`` and replaces its own partial output.
+
+    With ``ledger_path``, the raw rows handled are kept there. Rows delivered again
+    are skipped, and a finished write that is started again does nothing. When
+    further rows of a batch arrive in a later write, the whole batch is judged
+    again: its readings join the earlier ones, or, if a new row is invalid, these
+    leave the table and the batch goes to quarantine. Series that it registered
+    stay registered.
     """
-    if ledger_path:
-        ensure_folder(spark, ledger_path, LEDGER_SCHEMA, ["id_bucket", "write_id"])
-        raw = unseen_batches(spark, raw, ledger_path, write_id, max_broadcast_rows)
-    classified = classify_batches(raw, spec, max_broadcast_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    if not ledger_path:
+        _write_batches(spark, raw.withColumn(HOME, F.lit(write_id)), table, write_id, quarantine_path, spec, max_broadcast_rows)
+        return
+    ensure_folder(spark, ledger_path, LEDGER_SCHEMA, LEDGER_PARTITIONS)
+    if not handled_rows(spark, ledger_path).where(F.col("write_id") == write_id).isEmpty():
+        return
+    new = _new_rows(spark, raw, ledger_path, write_id, max_broadcast_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        homes = [r[0] for r in new.select(HOME).distinct().collect()]
+        if not homes:
+            return
+        reopened = [home for home in homes if home != write_id]
+        rows = new
+        if reopened:
+            # Readings are replaced write by write, so all rows of these come along.
+            earlier = handled_rows(spark, ledger_path).where(F.col(HOME).isin(reopened))
+            rows = new.unionByName(earlier.select(*new.columns))
+        _write_batches(spark, rows, table, write_id, quarantine_path, spec, max_broadcast_rows, reopened)
+        handled = new.select(*RAW_BATCH_SCHEMA.names, _id_bucket().alias("id_bucket"), HOME, F.lit(write_id).alias("write_id"))
+        with dynamic_partition_overwrite(spark):
+            handled.write.mode("overwrite").partitionBy(*LEDGER_PARTITIONS).parquet(ledger_path)
+    finally:
+        new.unpersist()
+
+
+def _write_batches(
+    spark: SparkSession,
+    rows: DataFrame,
+    table: str,
+    write_id: str,
+    quarantine_path: str | None,
+    spec: TableSpec,
+    max_broadcast_rows: int,
+    reopened: Sequence[str] = (),
+) -> None:
+    """Write readings and rejects of ``rows``, each under its ``home``, in place of
+    what the ``reopened`` writes hold."""
+    classified = classify_batches(rows, spec, max_broadcast_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path:
-            rejects = classified.where(~F.col("batch_ok")).select(
-                BATCH, ROW, "reason", F.lit(write_id).alias("write_id")
-            )
+            rejects = classified.where(~F.col("batch_ok")).select(BATCH, ROW, "reason", F.col(HOME).alias("write_id"))
             with dynamic_partition_overwrite(spark):
                 rejects.write.mode("overwrite").partitionBy("write_id").parquet(quarantine_path)
-        append_readings(
-            spark,
-            table,
-            typed_rows(classified, spec),
-            write_id,
-            spec,
-            max_broadcast_rows,
-            first_order=batch_first_order(spec),
-        )
-        if ledger_path:
-            handled = classified.select(BATCH).distinct().select(
-                BATCH, _id_bucket().alias("id_bucket"), F.lit(write_id).alias("write_id")
-            )
-            with dynamic_partition_overwrite(spark):
-                handled.write.mode("overwrite").partitionBy("id_bucket", "write_id").parquet(ledger_path)
+        typed = typed_rows(classified, spec)
+        _replace_readings(spark, table, typed, write_id, reopened, spec, max_broadcast_rows)
     finally:
         classified.unpersist()
 
 
+def _replace_readings(
+    spark: SparkSession,
+    table: str,
+    typed: DataFrame,
+    write_id: str,
+    replaced: Sequence[str],
+    spec: TableSpec,
+    max_broadcast_rows: int,
+) -> None:
+    """Store typed rows under their ``home``. Days on which a replaced write has no
+    readings any more are cleared."""
+    gone = written_days(spark, table, list(replaced)) if replaced else set()
+    if gone:
+        left = typed.where(F.col(HOME).isin(list(replaced))).select(utc_day(spec.time), HOME).distinct()
+        gone -= {tuple(row) for row in left.collect()}
+    append_readings(
+        spark, table, typed, write_id, spec, max_broadcast_rows, first_order=batch_first_order(spec), held_by=HOME
+    )
+    for day, home in sorted(gone):
+        clear_day(spark, table, day, home, spec)
+
+
+def recover_rejected_batches(
+    spark: SparkSession,
+    table: str,
+    quarantine_path: str,
+    ledger_path: str,
+    spec: TableSpec = METER_SPEC,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> None:
+    """Append the valid rows of rejected batches to ``table``; only the faulty ones
+    stay in quarantine.
+
+    Series that the catalog lacks are registered with the tags of their first
+    recovered row. Recovered readings of a write are stored under its id and
+    ``-recovered``, and leave the quarantine once they are stored. So a recovery that
+    failed can be started again, and one that finished finds nothing more to do.
+    """
+    quarantine = spark.read.parquet(quarantine_path).withColumn("write_id", F.col("write_id").cast("string"))
+    homes = [r[0] for r in quarantine.where("reason is null").select("write_id").distinct().collect()]
+    if not homes:
+        return
+    handled = handled_rows(spark, ledger_path).where(F.col(HOME).isin(homes))
+    judged = classify_batches(handled.select(*RAW_BATCH_SCHEMA.names, HOME), spec, max_broadcast_rows)
+    judged = judged.where(~F.col("batch_ok")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = judged.where("reason is null").withColumns({"batch_ok": F.lit(True), HOME: F.concat(HOME, F.lit(RECOVERED))})
+        # Registrations of an earlier attempt count, so each attempt has its own id.
+        attempt = f"recovery-{uuid.uuid4().hex[:12]}"
+        stored = [home + RECOVERED for home in homes]
+        _replace_readings(spark, table, typed_rows(valid, spec), attempt, stored, spec, max_broadcast_rows)
+        faulty = judged.where("reason is not null").select(BATCH, ROW, "reason", F.col(HOME).alias("write_id"))
+        with dynamic_partition_overwrite(spark):
+            faulty.write.mode("overwrite").partitionBy("write_id").parquet(quarantine_path)
+    finally:
+        judged.unpersist()
+
+
+def recovered_readings(spark: SparkSession, table: str, spec: TableSpec = METER_SPEC) -> DataFrame:
+    """The readings of ``table`` that came from rejected batches."""
+    return spark.table(table).where(F.col(WRITE_ID).endswith(RECOVERED)).select(*spec.reading_columns)
+
+
 # DuckDB answers over meter_batches and meter_series: the validity rules,
 # batch rejection and tag resolution stated as SQL.
 CLASSIFIED_BATCHES_SQL = r"""
@@ -315,3 +423,24 @@ def ingested_readings_sql(catalog: str = "meter_series") -> str:
 
 
 INGESTED_READINGS_SQL = ingested_readings_sql()
+
+# Valid rows of rejected batches, with the tags their series has after the ingest.
+RECOVERED_READINGS_SQL = f"""
+WITH c AS ({CLASSIFIED_BATCHES_SQL}),
+known AS (
+  SELECT tbname, groupid, location FROM meter_series
+  UNION ALL
+  SELECT DISTINCT tbname, groupid, location FROM ({INGESTED_READINGS_SQL}) WHERE tbname NOT IN (SELECT tbname FROM meter_series)),
+v AS (
+  SELECT tbname, sent_at, batch_id, row_no, epoch_ms(CAST(trim(ts, ' ' || chr(9)) AS BIGINT)) AS ts,
+         TRY_CAST(nullif(trim("current", ' ' || chr(9)), '') AS FLOAT) AS "current",
+         TRY_CAST(nullif(trim(voltage, ' ' || chr(9)), '') AS INTEGER) AS voltage,
+         TRY_CAST(nullif(trim(phase, ' ' || chr(9)), '') AS FLOAT) AS phase,
+         TRY_CAST(nullif(trim(groupid, ' ' || chr(9)), '') AS INTEGER) AS groupid, location
+  FROM c WHERE NOT batch_ok AND reason IS NULL),
+firsts AS (
+  SELECT DISTINCT ON (tbname) tbname, groupid, location FROM v
+  WHERE tbname NOT IN (SELECT tbname FROM known) ORDER BY tbname, sent_at, batch_id, ts, row_no),
+tags AS (SELECT * FROM known UNION ALL SELECT * FROM firsts)
+SELECT v.tbname, v.ts, v."current", v.voltage, v.phase, t.groupid, t.location FROM v JOIN tags t USING (tbname)
+"""

@@ -11,8 +11,9 @@ Exactly once, also across restarts and redeliveries:
 * the streaming checkpoint records which files were consumed;
 * every write of a micro-batch is tagged with its id and replaces only its
   own partitions, so a micro-batch re-run after a crash replaces itself;
-* a ledger of the batch ids handled by earlier micro-batches drops batches
-  that are delivered again later (see ``ingest_batches``).
+* a ledger of the rows handled by earlier micro-batches drops rows that are
+  delivered again later, and completes batches that span several files (see
+  ``ingest_batches``).
 """
 
 from __future__ import annotations
@@ -20,27 +21,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tagseries.operators.joins import DEFAULT_BROADCAST_ROWS
-from tagseries.sources.batches import ingest_batches
+from tagseries.sources.batches import RAW_BATCH_SCHEMA, ingest_batches
 from tagseries.spec import METER_SPEC, TableSpec
 from tagseries.streaming.topics import stream_path
 
-RAW_BATCH_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("row_no", T.IntegerType()),
-        T.StructField("sent_at", T.TimestampType()),
-        T.StructField("tbname", T.StringType()),
-        T.StructField("groupid", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("ts", T.StringType()),
-        T.StructField("current", T.StringType()),
-        T.StructField("voltage", T.StringType()),
-        T.StructField("phase", T.StringType()),
-    ]
-)
+
 def ingest_batch_stream(
     spark: SparkSession,
     source_path: str,

@@ -1,5 +1,6 @@
 import pytest
 
+from tagseries.plans import jobs
 from tagseries.session import new_run_dir
 from tagseries.sources import batches as B
 from tagseries.sources import series_table as S
@@ -79,3 +80,58 @@ def test_ledger_skips_batches_handled_by_earlier_writes(spark):
     want = duckdb_answer(B.INGESTED_READINGS_SQL, data_dir("sf0.01"), TABLES)
     assert_same_rows(S.read_series_table(spark, "t_ledger"), want, COLS)
     assert spark.read.parquet(quarantine).where("write_id = 'third'").count() == 0
+
+
+RAW = "batch_id bigint, row_no int, tbname string, groupid string, location string, ts string, current string, voltage string, phase string"
+
+
+def _raw(spark, *rows):
+    # Made-up raw rows: batch, position, time in days and voltage.
+    full = [(b, n, f"d{b}", "1", "x", str(day * 86_400_000), "1.5", volts, "0.5") for b, n, day, volts in rows]
+    return spark.createDataFrame(full, RAW).selectExpr("*", "timestamp'2024-03-01 00:00:00' AS sent_at")
+
+
+def _held(spark, name):
+    return sorted((r.tbname, r.ts.day, r.voltage) for r in S.read_series_table(spark, name).collect())
+
+
+def test_batch_that_arrives_in_parts_is_judged_whole(spark):
+    root = new_run_dir(spark, "test-parts")
+    S.create_series_table(spark, "t_parts", root)
+    state = f"{root}/quarantine", f"{root}/ledger"
+    B.ingest_batches(spark, _raw(spark, (1, 0, 0, "220"), (2, 0, 1, "221"), (3, 0, 2, "222")), "t_parts", "a", *state)
+    assert _held(spark, "t_parts") == [("d1", 1, 220), ("d2", 2, 221), ("d3", 3, 222)]
+    # More of batch 1, a bad row of batch 2, batch 3 again and a new one.
+    more = _raw(spark, (1, 1, 0, "230"), (2, 1, 1, "bad"), (3, 0, 2, "222"), (4, 0, 3, "223"))
+    for _ in range(2):
+        B.ingest_batches(spark, more, "t_parts", "b", *state)
+        assert _held(spark, "t_parts") == [("d1", 1, 220), ("d1", 1, 230), ("d3", 3, 222), ("d4", 4, 223)]
+    rejects = spark.read.parquet(state[0]).select("batch_id", "row_no", "reason").collect()
+    assert sorted(map(tuple, rejects), key=str) == [(2, 0, None), (2, 1, "bad_number")]
+    # Recovery takes the good row of batch 2, once, and again when more rows come.
+    for _ in range(2):
+        B.recover_rejected_batches(spark, "t_parts", *state)
+        assert ("d2", 2, 221) in _held(spark, "t_parts") and len(_held(spark, "t_parts")) == 5
+    assert [r.row_no for r in spark.read.parquet(state[0]).collect()] == [1]
+    B.ingest_batches(spark, _raw(spark, (2, 2, 5, "225")), "t_parts", "c", *state)
+    B.recover_rejected_batches(spark, "t_parts", *state)
+    assert [r for r in _held(spark, "t_parts") if r[0] == "d2"] == [("d2", 2, 221), ("d2", 6, 225)]
+
+
+def test_finished_ingest_leaves_its_files_alone(spark):
+    root = new_run_dir(spark, "test-finished")
+    S.create_series_table(spark, "t_finished", root)
+    raw, state = _raw(spark, (1, 0, 0, "220"), (2, 0, 1, "x")), (f"{root}/quarantine", f"{root}/ledger")
+    B.ingest_batches(spark, raw, "t_finished", "a", *state)
+    files = sorted(spark.table("t_finished").inputFiles())
+    B.ingest_batches(spark, raw, "t_finished", "a", *state)
+    B.ingest_batches(spark, raw, "t_finished", "b", *state)
+    spark.catalog.refreshTable("t_finished")
+    assert sorted(spark.table("t_finished").inputFiles()) == files
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_recovered_batches(spark, sf):
+    got = jobs.recover_rejected_batches(spark, data_dir(sf), f"t_recovered_{sf.replace('.', '')}")
+    assert got.columns == COLS
+    assert_same_rows(got, duckdb_answer(B.RECOVERED_READINGS_SQL, data_dir(sf), TABLES), COLS)
