@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tagseries.functions import growth as growth_functions
 from tagseries.functions import naming
-from tagseries.operators import catalog, growth, outliers, silence
+from tagseries.operators import catalog, energy, growth, outliers, silence
 from tagseries.session import new_run_dir
 from tagseries.sources import batches, jdbc, series_table
 from tagseries.spec import METER_SPEC
@@ -123,6 +123,11 @@ def group_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silence.group_outages(table(spark, tables_dir, "meters"), table(spark, tables_dir, "meter_series"))
 
 
+def daily_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy each meter measured per UTC day."""
+    return energy.daily_energy(table(spark, tables_dir, "meters"))
+
+
 # Series tables.
 
 
@@ -149,6 +154,14 @@ def repair_series_table(spark: SparkSession, tables_dir: str, name: str = "meter
     return series_table.read_series_table(spark, name)
 
 
+def erase_series(spark: SparkSession, tables_dir: str, name: str = "meters_erased") -> DataFrame:
+    """Load the readings as series table ``name`` and erase the series that
+    ``name_checks`` names; the table read back."""
+    series_table.load_series_table(spark, table(spark, tables_dir, "meters"), name, new_run_dir(spark, "tables"))
+    series_table.erase_series(spark, name, table(spark, tables_dir, "name_checks"))
+    return series_table.read_series_table(spark, name)
+
+
 def ingest_meter_batches(spark: SparkSession, tables_dir: str, name: str = "meters_ingest") -> DataFrame:
     """Validate the raw batches, register new series and append the readings
     of valid batches to a series table that starts with the catalog; return

@@ -35,7 +35,7 @@ from tagseries.functions.naming import epoch_millis_to_ts, utc_day
 from tagseries.operators.catalog import first_tags
 from tagseries.operators.joins import DEFAULT_BROADCAST_ROWS, join_series_sized
 from tagseries.session import dynamic_partition_overwrite, ensure_folder
-from tagseries.sources.series_table import WRITE_ID, append_readings, clear_day, written_days
+from tagseries.sources.series_table import DAY, WRITE_ID, append_readings, clear_partition, written_days
 from tagseries.spec import METER_SPEC, TableSpec
 
 BATCH = "batch_id"
@@ -327,7 +327,7 @@ def _replace_readings(
         spark, table, typed, write_id, spec, max_broadcast_rows, first_order=batch_first_order(spec), held_by=HOME
     )
     for day, home in sorted(gone):
-        clear_day(spark, table, day, home, spec)
+        clear_partition(spark, table, {DAY: day, WRITE_ID: home})
 
 
 def recover_rejected_batches(

@@ -7,7 +7,7 @@ from statistics import median
 
 import pytest
 
-from tagseries.operators import catalog, growth, outliers, silence
+from tagseries.operators import catalog, energy, growth, outliers, silence
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duckdb_answer
 
@@ -16,6 +16,7 @@ REPORTS = {
     "group outages": (lambda m, s: silence.group_outages(m, s), silence.GROUP_OUTAGES_SQL),
     "outliers": (lambda m, s: outliers.value_outliers(m), outliers.VOLTAGE_OUTLIERS_SQL),
     "daily growth": (lambda m, s: growth.calendar_growth(m), growth.CALENDAR_WEEKLY_GROWTH_SQL),
+    "energy": (lambda m, s: energy.daily_energy(m), energy.DAILY_ENERGY_SQL),
     "tag history": (lambda m, s: catalog.series_tag_history(m), catalog.SERIES_TAG_HISTORY_SQL),
 }
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -81,3 +82,13 @@ def test_days_are_utc_in_any_session(spark, skewed):
         assert sorted(map(tuple, growth.calendar_growth(table, days=1).collect()), key=str) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_energy_across_gaps_and_midnights(spark):
+    at = lambda hours: START + dt.timedelta(hours=hours)
+    # Constant load over a gap of days, a slope that ends at midnight, one lone time.
+    rows = [("flat", at(12), 2.0, 100), ("flat", at(84), 2.0, 100), ("slope", at(0), 0.0, 100), ("slope", at(24), 1.0, 100), ("lone", at(1), 1.0, 1)]
+    rows += [("flat", at(12), 2.0, 100), ("slope", at(5), float("nan"), 100), ("slope", at(6), 9.0, None)]
+    found = energy.daily_energy(spark.createDataFrame(rows, "tbname string, ts timestamp, current float, voltage int"))
+    got = {(r.tbname, r.day.day): (round(r.watt_hours, 6), r.n_times) for r in found.collect()}
+    assert got == {("flat", 1): (2400, 1), ("flat", 2): (4800, 0), ("flat", 3): (4800, 0), ("flat", 4): (2400, 1), ("slope", 1): (1200, 1)}
