@@ -10,6 +10,7 @@ new folder under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from tagseries.functions import growth as growth_functions
 from tagseries.functions import naming
-from tagseries.operators import catalog, energy, growth, outliers, silence
+from tagseries.operators import catalog, energy, forecast, growth, outliers, silence
 from tagseries.session import new_run_dir
 from tagseries.sources import batches, jdbc, series_table
 from tagseries.spec import METER_SPEC
@@ -128,6 +129,11 @@ def daily_energy_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.daily_energy(table(spark, tables_dir, "meters"))
 
 
+def voltage_forecast(spark: SparkSession, tables_dir: str, first_day: date = date(2024, 3, 22)) -> DataFrame:
+    """Each meter's expected mean voltage for the seven days from ``first_day`` on."""
+    return forecast.forecast_daily_means(table(spark, tables_dir, "meters"), first_day)
+
+
 # Series tables.
 
 
